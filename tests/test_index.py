@@ -132,3 +132,17 @@ def test_search(spark):
     got = sorted((r.lookup_id, r.rank, r.doc_id) for r in rows)
     # doc 10: 0.301 + 0.602, doc 1: 0.602, doc 2: 0.301
     assert got == [(1, 1, 10), (1, 2, 1), (1, 3, 2)]
+
+
+def test_group_rank_splits_a_hot_group(spark):
+    from textloom.operators.ranking import rank_within_groups
+
+    # one group holds most rows, so it spans several range partitions
+    rows = [("hot", i) for i in range(3000, 0, -1)] + [(f"g{i % 13}", i) for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, o bigint")
+    ranked = rank_within_groups(df, "g", ["o"], partitions=7).collect()
+    expect = {}
+    for g, o in sorted(rows):
+        expect[(g, o)] = expect.get(g, 0) + 1
+        expect[g] = expect[(g, o)]
+    assert {(r.g, r.o): r.rank for r in ranked} == {k: v for k, v in expect.items() if isinstance(k, tuple)}

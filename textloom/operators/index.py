@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textloom.functions import significant_key, split_terms
+from textloom.operators.ranking import rank_within_groups
 
 
 def tokenize_terms(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -106,11 +107,15 @@ def postings(docs: DataFrame) -> DataFrame:
 
 
 def inverted_index(postings: DataFrame) -> DataFrame:
-    """Postings with ``rank``, their 1-based place in the term's list by numeric id."""
-    w = Window.partitionBy("term").orderBy("doc_id")
-    return postings.select(
-        "term", "doc_id", "weight", F.row_number().over(w).cast("int").alias("rank")
-    )
+    """Postings with ``rank``, their 1-based place in the term's list by numeric id.
+
+    A term found in every document has ``N`` postings, so the numbering is
+    done by a range-partitioned sort that splits such a term over several
+    tasks (see :func:`textloom.operators.ranking.rank_within_groups`), not
+    by a window that would give the whole term to one task.
+    """
+    ranked = rank_within_groups(postings.select("term", "doc_id", "weight"), "term", ["doc_id"])
+    return ranked.select("term", "doc_id", "weight", "rank")
 
 
 def posting_lists(tfidf_rows: DataFrame) -> DataFrame:

@@ -38,21 +38,23 @@ def approx_distinct_by(values: DataFrame, key: str, column: str, lg_k: int = 14)
     )
 
 
-def _line_ids(words: DataFrame) -> DataFrame:
-    return words.select(F.monotonically_increasing_id().alias("line_id"), "words")
-
-
 def frequent_pairs(words: DataFrame, fraction: float = 1e-4) -> DataFrame:
     """``(word, neighbor, n_est)`` for pairs occurring at least ``fraction * T`` times.
 
     ``T`` is the total number of pairs and ``words`` is a table of line
-    word arrays (column ``words``).  Counts of returned pairs are exact.
-    At most ``1 / fraction`` words can start (or end) that many pairs, so the
-    two word lists are bounded no matter how large the corpus grows.
+    word arrays (column ``words``) whose other columns identify the line
+    (for example ``file_name, line_no, sub_line``).  Counts of returned
+    pairs are exact.  At most ``1 / fraction`` words can start (or end)
+    that many pairs, so the two word lists are bounded no matter how large
+    the corpus grows.  The line key is taken from the data rather than
+    generated, so a recomputed task regroups exactly the same words.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
-    lines = _line_ids(words)
+    key = [c for c in words.columns if c != "words"]
+    if not key:
+        raise ValueError("words needs columns besides 'words' that identify each line")
+    lines = words.select(F.struct(*key).alias("line_id"), "words")
     occ = lines.select(
         "line_id", F.size("words").alias("n"), F.posexplode("words").alias("pos", "word")
     )

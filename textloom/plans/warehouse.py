@@ -283,7 +283,7 @@ def incremental_relative_frequency(spark: SparkSession, folder: str) -> DataFram
 
 def frequent_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
     """``(word, neighbor, n_est)`` for pairs making up at least 1/10000 of all pairs."""
-    return sketches.frequent_pairs(_words(spark, folder), 1e-4)
+    return sketches.frequent_pairs(_words(spark, folder, ["file_name", "line_no"]), 1e-4)
 
 
 # ------------------------------------------------------------ edge_lines
