@@ -18,7 +18,7 @@ from textloom.sources.lines import read_numbered_lines
 
 def parse_edge_lines(lines: DataFrame) -> DataFrame:
     """Add ``src``, ``dst`` and ``reason`` (NULL when accepted) to a line table."""
-    line = F.regexp_replace(F.col("value"), "\r$", "")
+    line = F.regexp_replace(F.col("value"), "\r\\z", "")
     fields = F.split(line, "[\t ]")
     src = parse_long(F.get(fields, 1))
     dst = parse_long(F.get(fields, 2))
