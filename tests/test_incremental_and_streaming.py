@@ -150,3 +150,17 @@ def test_similarity_stream(spark, tmp_path):
     got = _rows(st.similarity_join_result(spark, state), ["id_a", "id_b", "similarity", "matched_at"])
     base = T0.replace(tzinfo=None)
     assert got == [(1, 2, 0.8, base + dt.timedelta(hours=1)), (3, 4, 1.0, base + dt.timedelta(hours=2))]
+
+
+def test_redelivered_file_counts_once(spark, tmp_path):
+    lines = _doc_lines(spark)
+    first = lines.filter("ingested_at < '2026-09-02'")
+    incoming, state, ckpt = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    for part in (first, lines.filter("ingested_at >= '2026-09-02'"), first):
+        part.coalesce(1).write.mode("append").parquet(incoming)
+        stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(incoming)
+        st.start_tfidf_index_stream(stream, state, ckpt).awaitTermination()
+    cols = ["term", "doc_id", "tf", "df", "weight"]
+    assert _approx_rows(st.tfidf_index_result(spark, state), cols) == _approx_rows(
+        ix.tfidf(documents_from_lines(lines)), cols
+    )
