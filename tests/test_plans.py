@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from textloom.plans import warehouse
@@ -38,3 +40,22 @@ def test_link_scan_prunes_and_pushes_down(spark, data_dir):
 def test_document_scan_reads_three_columns(spark, data_dir):
     plan = _plan(warehouse.tfidf(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<file_name:string,line_no:bigint,value:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["term_top_documents", "document_top_terms", "search_top_documents"])
+def test_top_k_cuts_each_partition_before_the_shuffle(spark, data_dir, name):
+    plan = _plan(getattr(warehouse, name)(spark, f"{data_dir}/sf0.001"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_top_neighbors_ranks_where_totals_were_summed(spark, data_dir):
+    # totals and ranks share one shuffle by word, so the top-k needs none of its own
+    plan = _plan(warehouse.top_neighbors(spark, f"{data_dir}/sf0.001"))
+    assert "WindowGroupLimit" in plan
+    by_word_only = re.findall(r"Exchange hashpartitioning\(word#\d+, \d+\)", plan)
+    assert len(by_word_only) == 1
+
+
+def test_cycle_sets_plan_has_no_window_and_no_python(spark, data_dir):
+    plan = _plan(warehouse.cycle_vertex_sets(spark, f"{data_dir}/sf0.001"))
+    assert "Window" not in plan and "Python" not in plan
