@@ -238,7 +238,10 @@ def _oriented(edges: DataFrame) -> DataFrame:
     with the undirected simple degree; ``up`` means ``lo -> hi`` exists and
     ``down`` means ``hi -> lo`` exists.
     """
-    und = _undirected(edges)
+    return _orient(_undirected(edges))
+
+
+def _orient(und: DataFrame) -> DataFrame:
     deg = (
         und.select(F.col("a").alias("v"))
         .unionByName(und.select(F.col("b").alias("v")))
@@ -268,14 +271,15 @@ def _self_loop_sets(edges: DataFrame) -> DataFrame:
     )
 
 
-def _reciprocal_sets(edges: DataFrame) -> DataFrame:
-    und = _undirected(edges)
+def _reciprocal_sets(und: DataFrame) -> DataFrame:
     return und.filter(F.col("ab") & F.col("ba")).select(F.array("a", "b").alias("vertices"))
 
 
-def _triangle_sets(edges: DataFrame) -> DataFrame:
-    """Vertex sets of directed triangles, each found once from its lowest rank."""
-    o = _oriented(edges)
+def _triangle_sets(o: DataFrame) -> DataFrame:
+    """Vertex sets of directed triangles, each found once from its lowest rank.
+
+    ``o`` is the oriented edge table of :func:`_oriented`.
+    """
     e1 = o.select(
         F.col("lo").alias("x"), F.col("hi").alias("y"), F.col("up").alias("xy"), F.col("down").alias("yx")
     )
@@ -293,15 +297,15 @@ def _triangle_sets(edges: DataFrame) -> DataFrame:
     return tri.filter(directed).select(F.array_sort(F.array("x", "y", "z")).alias("vertices"))
 
 
-def _four_cycle_sets(edges: DataFrame) -> DataFrame:
+def _four_cycle_sets(o: DataFrame) -> DataFrame:
     """Vertex sets of directed 4-cycles, found from their highest-ranked vertex.
 
     A wedge ``u - v - w`` has ``v`` and ``w`` below ``u`` in rank.  A wedge
     is *forward* if ``u -> v -> w`` exists and *backward* if ``w -> v -> u``
     exists; a forward and a backward wedge with the same ends and different
-    middles close the directed cycle ``u -> v1 -> w -> v2 -> u``.
+    middles close the directed cycle ``u -> v1 -> w -> v2 -> u``.  ``o`` is
+    the oriented edge table of :func:`_oriented`.
     """
-    o = _oriented(edges)
     # oriented edge v (lower) -> u (higher)
     down_edges = o.select(
         F.col("lo").alias("v"),
@@ -365,14 +369,18 @@ def _simple_cycle_sets(edges: DataFrame, k: int) -> DataFrame:
 def cycle_vertex_sets(edges: DataFrame, k: int) -> DataFrame:
     """``(vertices)``: each distinct k-vertex set carrying a directed k-cycle, ascending."""
     _check_k(k)
+    return _cycle_sets(edges, k, None, None)
+
+
+def _cycle_sets(edges: DataFrame, k: int, und: DataFrame | None, o: DataFrame | None) -> DataFrame:
     if k == 1:
         return _self_loop_sets(edges)
     if k == 2:
-        return _reciprocal_sets(edges)
+        return _reciprocal_sets(und if und is not None else _undirected(edges))
     if k == 3:
-        return _triangle_sets(edges)
+        return _triangle_sets(o if o is not None else _oriented(edges))
     if k == 4:
-        return _four_cycle_sets(edges)
+        return _four_cycle_sets(o if o is not None else _oriented(edges))
     return _simple_cycle_sets(edges, k)
 
 
@@ -395,9 +403,18 @@ def count_cycles(edges: DataFrame, ks: int | list[int] = (1, 2, 3, 4)) -> DataFr
     for k in ks:
         _check_k(k)
     spark = edges.sparkSession
+    # The simple undirected and the degree-oriented edge tables serve several
+    # k; checkpointing them to the shared folder builds each once (at most E
+    # rows) instead of re-reading and de-duplicating the input per branch.
+    und = o = None
+    if any(k >= 2 for k in ks):
+        checkpoint_dir(spark)
+        und = _undirected(edges).checkpoint()
+        if any(k in (3, 4) for k in ks):
+            o = _orient(und).checkpoint()
     counts = None
     for k in ks:
-        c = cycle_vertex_sets(edges, k).agg(F.count(F.lit(1)).alias("n_cycles")).select(
+        c = _cycle_sets(edges, k, und, o).agg(F.count(F.lit(1)).alias("n_cycles")).select(
             F.lit(k).alias("k"), "n_cycles"
         )
         counts = c if counts is None else counts.unionByName(c)
@@ -433,7 +450,7 @@ def approx_triangle_sets(edges: DataFrame, colors: int = 4, seed: int = 7) -> Da
         return F.pmod(F.xxhash64(F.lit(seed), c), F.lit(colors))
 
     kept = edges.filter(color(F.col("src")) == color(F.col("dst")))
-    n = _triangle_sets(kept).agg(F.count(F.lit(1)).alias("sampled_sets"))
+    n = _triangle_sets(_oriented(kept)).agg(F.count(F.lit(1)).alias("sampled_sets"))
     return n.select(
         (F.col("sampled_sets") * F.lit(float(colors * colors))).alias("n_sets_est"),
         "sampled_sets",
