@@ -15,13 +15,11 @@ import heapq
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
 
-import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
-from textloom.llm.common import text_or_empty
+from textloom.llm.common import with_text_results
 
 # The characters with Unicode's White_Space property.
 UNICODE_SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
@@ -126,46 +124,39 @@ class WordBpe:
 def encode_texts(docs: DataFrame, config: str, text: str = "text") -> DataFrame:
     """Encode and decode every text of ``docs``; a row-wise job without a shuffle.
 
-    Returns ``doc_id, ids, decoded``, one row per input row.  NULL and empty
-    texts give no ids and an empty string; repeated rows are kept; other
-    columns are ignored.
+    Adds ``ids`` and ``decoded``.  NULL and empty texts give no ids and an empty
+    string; every row and every other column stays.
     """
-    config_sent = docs.sparkSession.sparkContext.broadcast(config)
+    sent = docs.sparkSession.sparkContext.broadcast(config)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = WordBpe(config_sent.value)
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start : start + 500]
-                ids = [bpe.encode(t) for t in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "decoded": [bpe.decode(i) for i in ids]})
+    def prepare():
+        bpe = WordBpe(sent.value)
 
-    return docs.select("doc_id", text_or_empty(text).alias("text")).mapInPandas(
-        encode, "doc_id long, ids array<int>, decoded string"
-    )
+        def encode(value: str) -> tuple:
+            ids = bpe.encode(value)
+            return ids, bpe.decode(ids)
+
+        return encode
+
+    return with_text_results(docs, text, "ids array<int>, decoded string", prepare)
 
 
 def token_digests(docs: DataFrame, config: str, text: str = "text") -> DataFrame:
     """Digests of each text's token ids and of its decoded text.
 
-    Returns ``doc_id, n_tokens, ids_sha256, decoded_sha256`` with the rules of
+    Adds ``n_tokens, ids_sha256, decoded_sha256`` with the rules of
     :func:`encode_texts`; only the digests leave the Python workers.
     """
-    config_sent = docs.sparkSession.sparkContext.broadcast(config)
-
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = WordBpe(config_sent.value)
-        for batch in batches:
-            rows = []
-            for doc_id, value in zip(batch["doc_id"], batch["text"]):
-                ids = bpe.encode(value)
-                written = " ".join(map(str, ids)).encode()
-                decoded = bpe.decode(ids).encode("utf-8")
-                rows.append(
-                    (doc_id, len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(decoded).hexdigest())
-                )
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.select("doc_id", text_or_empty(text).alias("text")).mapInPandas(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+    sent = docs.sparkSession.sparkContext.broadcast(config)
+
+    def prepare():
+        bpe = WordBpe(sent.value)
+
+        def digest(value: str) -> tuple:
+            ids = bpe.encode(value)
+            written = " ".join(map(str, ids)).encode()
+            return len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(bpe.decode(ids).encode()).hexdigest()
+
+        return digest
+
+    return with_text_results(docs, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", prepare)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,28 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def with_text_results(
+    docs: DataFrame, text: str, schema: str, prepare: Callable[[], Callable[[str], tuple]]
+) -> DataFrame:
+    """``docs`` with the columns of ``schema`` computed from each text.
+
+    ``prepare`` runs once per task and returns the function of one text (never
+    NULL).  Texts go to Python in Arrow batches; no other column does.  New
+    columns replace old ones of the same name.
+    """
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def compute(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        of_text = prepare()
+        for batch in batches:
+            yield pd.DataFrame([of_text(t) for t in batch], columns=names)
+
+    # Declared nondeterministic so that a later filter doesn't make Spark compute it twice.
+    results = F.pandas_udf(compute, schema).asNondeterministic()(text_or_empty(text))
+    others = [F.col(c) for c in docs.columns if c not in names]
+    return docs.select(*others, results.alias("_results")).select(*others, "_results.*")
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     return F.translate(text, UPPER, LOWER)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textloom.llm.common import text_or_empty
+from textloom.llm.common import text_or_empty, with_text_results
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
@@ -117,25 +117,23 @@ def language_shares(grams: np.ndarray, probabilities: np.ndarray) -> dict[int, f
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text: str = "text") -> DataFrame:
     """The main language of every text, its share, and all languages found.
 
-    Returns ``doc_id, lang_pred, score, languages``: one row per input row,
-    judged by the whole text alone.  A text that is NULL, empty or without a
-    letter gives ``und`` with score 0 and no languages, and so does every text
-    if no language was learned.
+    Adds ``lang_pred, score, languages`` to every row, judged by the whole text
+    alone.  A text that is NULL, empty or without a letter gives ``und`` with
+    score 0 and no languages, and so does every text if no language was
+    learned.
     """
     sent = docs.sparkSession.sparkContext.broadcast((profiles.languages, profiles.probabilities))
 
-    def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         is_letter, (languages, table) = letters_table(), sent.value
-        for batch in batches:
-            rows = []
-            for doc_id, value in zip(batch["doc_id"], batch["text"]):
-                grams = trigrams(value, is_letter)
-                shares = language_shares(grams, table) if len(grams) and languages else {}
-                named = {languages[i]: share for i, share in shares.items()}
-                main = max(named, key=named.get, default=UNDETERMINED)
-                rows.append((doc_id, main, min(1.0, named.get(main, 0.0)), named))
-            yield pd.DataFrame(rows, columns=["doc_id", "lang_pred", "score", "languages"])
-
-    return docs.select("doc_id", text_or_empty(text).alias("text")).mapInPandas(
-        identify, "doc_id long, lang_pred string, score double, languages map<string,double>"
-    )
+
+        def identify(value: str) -> tuple:
+            grams = trigrams(value, is_letter)
+            shares = language_shares(grams, table) if len(grams) and languages else {}
+            named = {languages[i]: share for i, share in shares.items()}
+            main = max(named, key=named.get, default=UNDETERMINED)
+            return main, min(1.0, named.get(main, 0.0)), named
+
+        return identify
+
+    return with_text_results(docs, text, "lang_pred string, score double, languages map<string,double>", prepare)

@@ -104,7 +104,7 @@ def _components(docs: DataFrame, learn: Column, text: str) -> DataFrame:
     bounds = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
     tuning = F.pmod(F.xxhash64(F.lit("tuning"), "doc_id"), F.lit(TUNING_SHARE)) == 0
     dealt = docs.select(
-        "doc_id",
+        F.col("doc_id").cast("string").alias("doc_id"),  # pandas would turn a column with a missing id into floats
         text_or_empty(text).alias("text"),
         F.coalesce(learn, F.lit(False)).alias("learn"),
         (F.coalesce(learn, F.lit(False)) & tuning).alias("tuning"),
@@ -177,7 +177,7 @@ def _components(docs: DataFrame, learn: Column, text: str) -> DataFrame:
 
 
 COMPONENTS = (
-    "doc_id long, learn boolean, tuning boolean, n_tokens long, n_known long, tokens long, types long, "
+    "doc_id string, learn boolean, tuning boolean, n_tokens long, n_known long, tokens long, types long, "
     "tuning_tokens long, base_score double, word binary, pair binary, start long, "
     "word_left binary, pair_left binary, start_left long"
 )
@@ -256,5 +256,5 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
 
     columns = ["doc_id", "learn", "n_tokens", "n_known", "tokens", "base_score", "word", "pair", "start", "types"]
     return parts.select(*columns).mapInPandas(
-        score, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    )
+        score, "doc_id string, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -18,15 +18,13 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
 from textloom.llm.bpe import byte_characters
-from textloom.llm.common import text_or_empty
+from textloom.llm.common import with_text_results
 
 # How a byte-level vocabulary cuts text before merging.
 PIECES = regex.compile(
@@ -155,49 +153,42 @@ class PrefixCounter:
                 counts[-1] = total = counts[start] + 1
         return np.array(counts, np.int32)
 
-    def fitting_prefix(self, text: str, budget: int) -> int:
-        """Length of the longest prefix of ``text`` that has at most ``budget`` tokens."""
-        return int(np.flatnonzero(self.prefix_counts(text) <= budget)[-1])
-
 
 def token_counts(docs: DataFrame, config: str, limit: int, text: str = "text") -> DataFrame:
     """Token count of every text and how it stands to a limit.
 
-    Returns ``doc_id, n_bytes, n_tokens, over_limit``, one row per input row,
-    without a shuffle.  NULL and empty texts have 0 bytes and 0 tokens.
+    Adds ``n_bytes, n_tokens, over_limit`` to every row, without a shuffle.
+    NULL and empty texts have 0 bytes and 0 tokens.
     """
-    config_sent = docs.sparkSession.sparkContext.broadcast(config)
+    sent = docs.sparkSession.sparkContext.broadcast(config)
+
+    def prepare():
+        counter = PrefixCounter(sent.value)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = PrefixCounter(config_sent.value)
-        for batch in batches:
-            n = np.array([counter.count(t) for t in batch["text"]], np.int64)
-            n_bytes = [len(t.encode("utf-8")) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": n, "over_limit": n > limit})
+        def count(value: str) -> tuple:
+            n = counter.count(value)
+            return len(value.encode("utf-8")), n, n > limit
+
+        return count
 
-    return docs.select("doc_id", text_or_empty(text).alias("text")).mapInPandas(
-        count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
-    )
+    return with_text_results(docs, text, "n_bytes long, n_tokens long, over_limit boolean", prepare)
 
 
 def truncate_to_budget(docs: DataFrame, config: str, budget: int, text: str = "text") -> DataFrame:
     """The longest prefix of every text that has at most ``budget`` tokens.
 
-    Returns ``doc_id, text, n_tokens`` (the count of that prefix); a NULL text
-    becomes empty.
+    Adds ``fitting_text`` and ``fitting_tokens``; a NULL text becomes empty.
     """
-    config_sent = docs.sparkSession.sparkContext.broadcast(config)
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = PrefixCounter(config_sent.value)
-        for batch in batches:
-            rows = []
-            for doc_id, value in zip(batch["doc_id"], batch["text"]):
-                counts = counter.prefix_counts(value)
-                end = int(np.flatnonzero(counts <= budget)[-1])
-                rows.append((doc_id, value[:end], int(counts[end])))
-            yield pd.DataFrame(rows, columns=["doc_id", "text", "n_tokens"])
-
-    return docs.select("doc_id", text_or_empty(text).alias("text")).mapInPandas(
-        cut, "doc_id long, text string, n_tokens long"
-    )
+    sent = docs.sparkSession.sparkContext.broadcast(config)
+
+    def prepare():
+        counter = PrefixCounter(sent.value)
+
+        def cut(value: str) -> tuple:
+            counts = counter.prefix_counts(value)
+            end = int(np.flatnonzero(counts <= budget)[-1])
+            return value[:end], int(counts[end])
+
+        return cut
+
+    return with_text_results(docs, text, "fitting_text string, fitting_tokens long", prepare)

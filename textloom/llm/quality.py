@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textloom.llm.common import text_or_empty
+from textloom.llm.common import text_or_empty, with_text_results
 
 FEATURES = 1 << 18
 WORDS = re.compile(r"\w+|[^\w\s]+")
@@ -122,21 +122,19 @@ def learn_grades(rated: DataFrame, docs: DataFrame, training_rows: int = 20_000,
 def grade_documents(docs: DataFrame, model: GradeModel, text: str = "text", least: float = 0.5) -> DataFrame:
     """Expected grade and probability of the top grade for every text.
 
-    Returns ``doc_id, expected_grade, top_probability, selected``, one row per
-    input row; ``selected`` is set from a top probability of ``least`` on.
-    NULL and empty texts are graded by their having no words.
+    Adds ``expected_grade, top_probability, selected`` to every row;
+    ``selected`` is set from a top probability of ``least`` on.  NULL and empty
+    texts are graded by their having no words.
     """
     sent = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
 
-    def grade(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         model = GradeModel(*sent.value)
-        for batch in batches:
-            tails = np.array([model.tails(features(t)) for t in batch["text"]]).reshape(len(batch), -1)
-            top = tails[:, -1]
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "expected_grade": tails.sum(axis=1), "top_probability": top, "selected": top >= least}
-            )
-
-    return docs.select("doc_id", text_or_empty(text).alias("text")).mapInPandas(
-        grade, "doc_id long, expected_grade double, top_probability double, selected boolean"
-    )
+
+        def grade(value: str) -> tuple:
+            tails = model.tails(features(value))
+            return float(tails.sum()), float(tails[-1]), bool(tails[-1] >= least)
+
+        return grade
+
+    return with_text_results(docs, text, "expected_grade double, top_probability double, selected boolean", prepare)

@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm import bpe, language_id, line_dedup, mixing, nearest, ngram_model, prefix_counts, quality, simhash
+from textloom.llm import (
+    bpe,
+    language_id,
+    line_dedup,
+    mixing,
+    nearest,
+    ngram_model,
+    paragraph_sketch,
+    prefix_counts,
+    quality,
+    simhash,
+)
 from textloom.llm.common import id_share, read_table, tokenizer_file
 
 CONTEXT_TOKENS = 1024
@@ -17,13 +28,14 @@ CONTEXT_TOKENS = 1024
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    return bpe.token_digests(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.token_digests(docs, tokenizer_file("word_bpe_49k.json")).drop("text")
 
 
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and whether it exceeds a context of 1,024 tokens."""
-    config = tokenizer_file("byte_bpe_50k.json")
-    return prefix_counts.token_counts(read_table(spark, folder, "documents"), config, CONTEXT_TOKENS)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return prefix_counts.token_counts(docs, tokenizer_file("byte_bpe_50k.json"), CONTEXT_TOKENS).drop("text")
 
 
 def dedup_document_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +58,7 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a fifth of the documents is never learned from."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
     held_out = id_share(F.col("doc_id"), 5) == 0
     profiles = language_id.fit_profiles(docs.where(~held_out))
     found = language_id.identify_languages(docs, profiles)
@@ -64,7 +76,7 @@ def grade_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
     rated = read_table(spark, folder, "labels").where(~held_out).groupBy("doc_id").agg(F.min(grade).alias("grade"))
     model = quality.learn_grades(rated, docs)
-    return quality.grade_documents(docs, model).withColumn("held_out", held_out)
+    return quality.grade_documents(docs, model).withColumn("held_out", held_out).drop("text")
 
 
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +90,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = ngram_model.score_texts(docs, id_share(F.col("doc_id"), 7) != 2)
     counts = ["n_tokens", "n_known", "train_tokens"]
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), *counts, "base_score", "score")
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraph fingerprints of every document and of an edited version, with their likeness."""
+    return paragraph_sketch.fingerprint_versions(read_table(spark, folder, "documents"))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textloom.llm.common import LOWER, UPPER, text_or_empty
+from textloom.llm.common import LOWER, UPPER, with_text_results
 from textloom.llm.components import connected_components
 from textloom.session import checkpoint_dir
 
@@ -156,14 +156,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, te
     """
     checkpoint_dir(docs.sparkSession)
 
-    def fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            prints = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": prints})
-
-    marked = docs.select("doc_id", text_or_empty(text).alias("text")).mapInPandas(
-        fingerprints, "doc_id long, fingerprint long"
-    ).checkpoint()
+    signed = lambda value: (int(np.array(fingerprint(value, shingle), np.uint64).view(np.int64)),)
+    marked = with_text_results(docs.select("doc_id", text), text, "fingerprint long", lambda: signed)
+    marked = marked.select("doc_id", "fingerprint").checkpoint()
     # Copies share a fingerprint: one row stands for them while links are sought.
     firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     parts = connected_components(fingerprint_links(firsts.select("fingerprint"), radius)).checkpoint()
