@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from textloom.llm.common import LOWER, SPACES, UPPER, text_or_empty
 from textloom.session import checkpoint_dir
 
-BLOCK_CHARS, RANGE_CHARS, CHUNK_CHARS = 8_000_000, 10_000_000, 500_000
+BLOCK_CHARS, RANGE_CHARS, CHUNK_CHARS = 12_000_000, 10_000_000, 500_000
 # One training document in TUNING_SHARE is deleted from the counts while the weights are learned.
 TUNING_SHARE = 10
 CONTEXT_BUCKETS = 40
@@ -89,12 +89,24 @@ def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words | U(1), _mix(before * U(3) + words) & ~U(1), lengths
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return zlib.compress(values.astype(np.uint32).tobytes(), 1)
+def _packed(values: np.ndarray, dtype: str = "<u4") -> bytes:
+    """Compressed numbers, written byte place by byte place: the high places are mostly zero."""
+    places = values.astype(dtype).view(np.uint8).reshape(len(values), -1).T
+    return zlib.compress(np.ascontiguousarray(places).tobytes(), 1)
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), np.uint32)
+def _unpacked(data: bytes, dtype: str = "<u4") -> np.ndarray:
+    places = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(dtype).ravel()
+
+
+def _packed_sorted(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as the steps from one to the next."""
+    return _packed(np.diff(hashes, prepend=U(0)), "<u8")
+
+
+def _unpacked_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, "<u8"), dtype=np.uint64)
 
 
 def _components(docs: DataFrame, learn: Column, text: str) -> DataFrame:
@@ -121,14 +133,14 @@ def _components(docs: DataFrame, learn: Column, text: str) -> DataFrame:
         cuts = np.r_[np.searchsorted(grams, bounds), len(grams)]
         return pd.DataFrame(
             [
-                (r, block["block"].iloc[0], grams[a:b].tobytes(), _packed(seen["learn"][a:b]), _packed(seen["tuning"][a:b]))
+                (r, block["block"].iloc[0], _packed_sorted(grams[a:b]), _packed(seen["learn"][a:b]), _packed(seen["tuning"][a:b]))
                 for r, (a, b) in enumerate(zip(cuts, cuts[1:]))
             ],
             columns=["range", "block", "grams", "learned", "tuned"],
         )
 
     def count(sent: pd.DataFrame) -> pd.DataFrame:
-        parts = [np.frombuffer(g, np.uint64) for g in sent["grams"]]
+        parts = [_unpacked_sorted(g) for g in sent["grams"]]
         grams, place = np.unique(np.concatenate(parts), return_inverse=True)
         totals = {
             name: np.bincount(place, np.concatenate([_unpacked(x) for x in sent[name]]), len(grams)).astype(np.int64)
