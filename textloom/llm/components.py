@@ -13,10 +13,10 @@ def _state(links: DataFrame) -> tuple:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest vertex reachable from every vertex that has a link.
+    """The smallest vertex reachable from each vertex that can reach a smaller one.
 
     ``links`` has columns ``a, b`` of one orderable type.  Returns ``vertex,
-    component``; a vertex whose only link leads to itself is left out.
+    component``; the smallest vertex of a component has no row of its own.
 
     Large-star and small-star rounds hang every vertex below ever smaller
     ones until each component is one star; their number grows with the

@@ -59,42 +59,53 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - self.weights[found].sum(), -50, 50)))
 
 
+def evidence(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    """How far each feature alone shifts the odds of a grade border, as a logarithm."""
+    strongest = np.zeros(FEATURES)
+    for k in range(int(grades.max())):
+        above = grades > k
+        high = (np.bincount(columns, above[rows], FEATURES) + 1) / (above.sum() + 2)
+        low = (np.bincount(columns, ~above[rows], FEATURES) + 1) / ((~above).sum() + 2)
+        strongest = np.maximum(strongest, np.abs(np.log(high / low)))
+    return strongest
+
+
 def fit_grades(found: list[np.ndarray], grades: np.ndarray, l2: float = 1e-3, least_rows: int = 5) -> GradeModel:
-    """Fit by full-batch gradient steps with a rate per weight (Adagrad).
+    """Fit by full-batch gradient ascent with momentum.
 
-    Features of fewer than ``least_rows`` rows keep the weight 0.
+    A feature's value is its :func:`evidence`, so that a rare word that marks a
+    grade weighs more than many words that happen to go with one.  Features of
+    fewer than ``least_rows`` rows keep the weight 0.
     """
-    top = int(grades.max(initial=1))
+    top = int(grades.max(initial=1)) or 1
     if not len(found):
         return GradeModel(np.zeros(FEATURES), np.zeros(top))
     rows = np.repeat(np.arange(len(found)), [*map(len, found)])
     columns = np.concatenate(found)
-    common = np.bincount(columns, minlength=FEATURES) >= least_rows
-    rows, columns = rows[common[columns]], columns[common[columns]]
+    common = np.bincount(columns, minlength=FEATURES)[columns] >= least_rows
+    rows, columns = rows[common], columns[common]
+    value = evidence(rows, columns, grades)
     above = np.array([(grades > k).mean() for k in range(top)]).clip(1e-3, 1 - 1e-3)
-    thresholds, weights = np.log((1 - above) / above), np.zeros(FEATURES)
-    seen, seen_t = np.full(FEATURES, 1e-8), np.full(top, 1e-8)
+    thresholds, weights, momentum = np.log((1 - above) / above), np.zeros(FEATURES), np.zeros(FEATURES)
+    steepest, steepest_t = 1e-8, np.full(top, 1e-8)
     for _ in range(STEPS):
-        f = np.bincount(rows, weights[columns], len(found))
-        # the cumulative probabilities at the borders of each row's own grade, with 1 and 0 at the ends
+        f = np.bincount(rows, (value * weights)[columns], len(found))
+        # P(grade >= k) for k = 0 .. top+1; a row's grade has the probability low - high
         tail = 1 / (1 + np.exp(np.clip(thresholds - f[:, None], -50, 50)))
         tail = np.c_[np.ones(len(f)), tail, np.zeros(len(f))]
-        at = np.arange(len(f))
-        low, high = tail[at, grades], tail[at, grades + 1]
-        slope = 1 - low - high  # of log(low - high) by f
+        low, high = tail[np.arange(len(f)), grades], tail[np.arange(len(f)), grades + 1]
         share = np.maximum(low - high, 1e-12)
-        gradient = np.bincount(columns, slope[rows], FEATURES) / len(f) - l2 * weights
-        gradient_t = np.array(
-            [
-                (np.where(grades == k, high * (1 - high) / share, 0) - np.where(grades == k + 1, low * (1 - low) / share, 0)).mean()
-                for k in range(top)
-            ]
-        )
-        seen += gradient**2
-        seen_t += gradient_t**2
-        weights += 0.1 * gradient / np.sqrt(seen)
-        thresholds = np.sort(thresholds + 0.1 * gradient_t / np.sqrt(seen_t))
-    return GradeModel(weights, thresholds)
+        by_row = 1 - low - high
+        gradient = value * np.bincount(columns, by_row[rows], FEATURES) / len(f) - l2 * weights
+        upper = [np.where(grades == k, high * (1 - high) / share, 0).mean() for k in range(top)]
+        lower = [np.where(grades == k + 1, low * (1 - low) / share, 0).mean() for k in range(top)]
+        gradient_t = np.array(upper) - np.array(lower)
+        steepest += (gradient**2).max()
+        steepest_t += gradient_t**2
+        momentum = 0.9 * momentum + gradient
+        weights += 0.1 * momentum / np.sqrt(steepest)
+        thresholds = np.sort(thresholds + 0.1 * gradient_t / np.sqrt(steepest_t))
+    return GradeModel(value * weights, thresholds)
 
 
 def learn_grades(rated: DataFrame, docs: DataFrame, training_rows: int = 20_000, text: str = "text") -> GradeModel:
