@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from textloom.llm.common import with_text_results
 
 # The characters with Unicode's White_Space property.
-UNICODE_SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
+UNICODE_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # Encoded chunks kept per Python worker; the table is emptied when it is full.
 CACHED_CHUNKS = 300_000
 
