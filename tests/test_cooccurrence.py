@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textloom.operators import cooccurrence as co
+from textloom.operators.sketches import pair_total
 from textloom.sources import read_relative_frequency_lines, write_relative_frequency
 
 EXPECTED = [
@@ -92,3 +93,14 @@ def test_written_frequency_files_are_in_total_order(spark, tmp_path):
     assert ordered == expect
     with pytest.raises(Exception):
         write_relative_frequency(freqs, out)
+
+
+def test_pair_total_of_a_very_long_line(spark):
+    words = spark.range(1).select(F.transform(F.sequence(F.lit(1), F.lit(70_000)), lambda i: F.lit("w")).alias("words"))
+    assert pair_total(words).first().t == 70_000 * 69_999 // 2
+
+
+def test_copies_of_one_line_are_spread_over_tasks(spark):
+    words = spark.range(400).select(F.array(F.lit("a"), F.lit("b"), F.lit("c")).alias("words"))
+    pairs = co.word_pairs(words)
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 1 and pairs.count() == 1200

@@ -146,3 +146,9 @@ def test_group_rank_splits_a_hot_group(spark):
         expect[(g, o)] = expect.get(g, 0) + 1
         expect[g] = expect[(g, o)]
     assert {(r.g, r.o): r.rank for r in ranked} == {k: v for k, v in expect.items() if isinstance(k, tuple)}
+
+
+def test_search_with_very_large_weights(spark):
+    postings = spark.createDataFrame([("a", 1, 1e12), ("a", 2, 2e12)], "term string, doc_id long, weight double")
+    asked = spark.createDataFrame([(7, "A")], "lookup_id long, query_text string")
+    assert [r.doc_id for r in search.search_top_documents(postings, asked).orderBy("rank").collect()] == [2, 1]

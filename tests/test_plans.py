@@ -48,12 +48,12 @@ def test_top_k_cuts_each_partition_before_the_shuffle(spark, data_dir, name):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_top_neighbors_ranks_where_totals_were_summed(spark, data_dir):
-    # totals and ranks share one shuffle by word, so the top-k needs none of its own
+def test_top_neighbors_ranks_where_totals_were_joined(spark, data_dir):
+    # pairs and totals are each shuffled by word for their join; the top-k needs no shuffle of its own
     plan = _plan(warehouse.top_neighbors(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
     by_word_only = re.findall(r"Exchange hashpartitioning\(word#\d+, \d+\)", plan)
-    assert len(by_word_only) == 1
+    assert len(by_word_only) == 2
 
 
 def test_cycle_sets_plan_has_no_window_and_no_python(spark, data_dir):

@@ -17,6 +17,7 @@ from textloom.sources import (
     read_index,
     read_lines,
     read_numbered_lines,
+    write_index,
 )
 
 MIXED = "Don't a\\b 3rd x2 élan café a@b C++ foo_bar"
@@ -136,3 +137,18 @@ def test_read_index_drops_bad_lines(spark, tmp_path):
     path = _write(tmp_path, "part-0", "a\t1,0.5\na\t1\na\t1,\na\t1,2,0.5\nb\t7,1.0E-4\n")
     rows = sorted(tuple(r) for r in read_index(spark, path).collect())
     assert rows == [("a", 1, 0.5), ("b", 7, 0.0001)]
+
+
+def test_parsers_look_at_the_very_end_of_a_line(spark):
+    bad = ["12\r", "\x85", "\u2028"]
+    lines = line_table(spark, [*bad, "12 ok"])
+    assert [r.value for r in document_quarantine(lines).orderBy("line_no").collect()] == bad
+    edges = line_table(spark, ["0 1 2\r\r", "0 1\r 2", "0 1 2\r"])
+    assert [(r.src, r.dst) for r in edges_from_lines(edges).collect()] == [(1, 2)]
+
+
+def test_index_round_trip_with_unicode_line_separators(spark, tmp_path):
+    postings = [("a\x85b", 1, 0.5), ("a\u2028", 2, 1.0), ("\u2029b", 3, 2.0), ("plain", 4, 0.0)]
+    df = spark.createDataFrame(postings, "term string, doc_id long, weight double")
+    write_index(df, f"{tmp_path}/index", 2)
+    assert sorted(map(tuple, read_index(spark, f"{tmp_path}/index").collect())) == sorted(postings)

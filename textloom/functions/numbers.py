@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by decimal digits, nothing else (no spaces).
-SIGNED_INTEGER = "^[+-]?[0-9]+$"
+# \z is the very end; $ would also match before a final line terminator.
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def parse_long(text: Column) -> Column:

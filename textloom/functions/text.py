@@ -34,7 +34,7 @@ TERM_PATTERN = "[^" + TERM_DELIMITER_CLASS[1:-1] + "]+"
 WORD_PATTERN = "[^" + WORD_DELIMITER_CLASS[1:-1] + "]+"
 
 # A line that consists of term delimiters only (or nothing).
-ONLY_TERM_DELIMITERS = "^" + TERM_DELIMITER_CLASS + "*$"
+ONLY_TERM_DELIMITERS = "^" + TERM_DELIMITER_CLASS + r"*\z"
 
 # Line breaks inside a cell: CR LF, CR or LF.
 LINE_BREAK = "\r\n|\r|\n"

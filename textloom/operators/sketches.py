@@ -61,7 +61,7 @@ def frequent_pairs(words: DataFrame, fraction: float = 1e-4) -> DataFrame:
     starts = occ.groupBy("word").agg(F.sum(F.col("n") - 1 - F.col("pos")).alias("starts"))
     ends = occ.groupBy("word").agg(F.sum("pos").alias("ends"))
     total = lines.agg(
-        F.sum(F.size("words") * (F.size("words") - 1) / 2).cast("long").alias("t")
+        F.sum(F.size("words").cast("long") * (F.size("words") - 1) / 2).cast("long").alias("t")
     )
     cut = total.select((F.col("t") * F.lit(fraction)).alias("cut"))
     heavy_start = starts.crossJoin(F.broadcast(cut)).filter(F.col("starts") >= F.col("cut")).select(
@@ -105,6 +105,6 @@ def frequent_pairs(words: DataFrame, fraction: float = 1e-4) -> DataFrame:
 def pair_total(words: DataFrame) -> DataFrame:
     """One row ``(t)``: the total number of co-occurring pairs."""
     return words.agg(
-        F.sum(F.size("words") * (F.size("words") - 1) / 2).cast("long").alias("t")
+        F.sum(F.size("words").cast("long") * (F.size("words") - 1) / 2).cast("long").alias("t")
     )
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from textloom.functions import parse_long
 from textloom.sources.lines import read_numbered_lines
 
-# term, the last tab, then "doc_id,weight": an integer and a decimal number
-POSTING_LINE = r"^(.*)\t([+-]?[0-9]+),([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+# term (any characters, Unicode line separators too), the last tab, then "doc_id,weight": an integer and a decimal number
+POSTING_LINE = r"(?s)^(.*)\t([+-]?[0-9]+),([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 
 def format_postings(postings: DataFrame) -> DataFrame:
