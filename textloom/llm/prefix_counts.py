@@ -34,6 +34,8 @@ PIECES = regex.compile(
 SPACE_RUN = regex.compile(r"\p{White_Space}+")
 SPACE_BEFORE_SPACE = regex.compile(r" (?:\p{White_Space}|$)")
 CACHED_CHUNKS = 300_000
+# Words share the table entries of equal beginnings up to this length.
+SHARED_BYTES = 24
 
 
 class PrefixCounter:
@@ -57,6 +59,7 @@ class PrefixCounter:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.apart: dict[tuple[int, int], bool] = {}
         self.edges: tuple[dict[int, list], dict[int, list]] = ({}, {})
+        self.prefixes: dict[bytes, tuple[int, int]] = {}
         self.cache: dict[str, int] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -87,16 +90,28 @@ class PrefixCounter:
             self.apart[left, right] = apart
         return apart
 
+    def _last_token(self, piece: bytes, end: int, last: list[int], count: list[int]) -> tuple[int, int]:
+        """The token that ends ``piece[:end]``, and that prefix's count, from those of all shorter prefixes."""
+        for start in range(max(0, end - self.longest), end):
+            token = self.vocab.get(piece[start:end])
+            if token is not None and (start == 0 or self.stay_apart(last[start], token)):
+                return token, count[start] + 1
+        raise ValueError(f"the vocabulary lacks a byte of {piece!r}")
+
     def piece_counts(self, piece: bytes) -> list[int]:
         """Token counts of all prefixes of one piece, by length in bytes."""
-        last, count = [-1], [0]
+        last, count, known = [-1], [0], self.prefixes
         for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = self.vocab.get(piece[start:end])
-                if token is not None and (start == 0 or self.stay_apart(last[start], token)):
-                    last.append(token)
-                    count.append(count[start] + 1)
-                    break
+            if end > SHARED_BYTES:
+                token, n = self._last_token(piece, end, last, count)
+            elif (found := known.get(prefix := piece[:end])) is not None:
+                token, n = found
+            else:
+                token, n = known[prefix] = self._last_token(piece, end, last, count)
+            last.append(token)
+            count.append(n)
+        if len(known) > 2 * CACHED_CHUNKS:
+            known.clear()
         return count
 
     def _chunk(self, chunk: str) -> int:
