@@ -124,3 +124,20 @@ def test_approx_triangles_with_one_color_is_exact(spark):
     exact = graph.cycle_vertex_sets(e, 3).count()
     est = graph.approx_triangle_sets(e, colors=1).first()
     assert est.n_sets_est == exact
+
+
+def test_page_rank_solves_its_equations(spark):
+    import numpy as np
+
+    edges = _random_graph(5, n=30, m=70) + [(100, 101), (101, 100), (100, 100), (100, 101), (200, 201)]
+    ids = sorted({v for e in edges for v in e})
+    place = {v: i for i, v in enumerate(ids)}
+    passed = np.zeros((len(ids), len(ids)))
+    for src, dst in edges:
+        passed[place[dst], place[src]] += 1
+    passed /= np.maximum(passed.sum(axis=0), 1)
+    exact = np.linalg.solve(np.eye(len(ids)) - 0.85 * passed, np.full(len(ids), 0.15))
+    got = {r.id: r.page_rank for r in graph.page_rank(edge_table(spark, edges)).collect()}
+    assert sorted(got) == ids
+    assert np.allclose([got[v] for v in ids], exact, rtol=2e-4, atol=0)
+    assert graph.page_rank(edge_table(spark, [])).count() == 0

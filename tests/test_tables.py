@@ -12,6 +12,7 @@ import os
 import pytest
 
 from tests.compare import diff, duckdb_for
+from textloom.operators import search
 from textloom.plans import warehouse
 from textloom.plans.sql import reference_sql
 
@@ -64,3 +65,27 @@ def test_written_frequencies_are_in_total_order(spark, data_dir):
     ranked = warehouse.relative_frequency_job(spark, folder).collect()
     expect = {(r.word, r.neighbor): r.rank for r in warehouse.sort_relative_frequency(spark, folder).collect()}
     assert {(r.word, r.neighbor): r.rank for r in ranked} == expect
+
+
+def test_near_duplicate_groups_join_all_chains(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    leader = {}
+
+    def find(v):
+        while leader.setdefault(v, v) != v:
+            v = leader[v]
+        return v
+
+    for r in warehouse.document_near_duplicates(spark, folder).collect():
+        a, b = find(r.id_a), find(r.id_b)
+        leader[max(a, b)] = min(a, b)
+    got = [tuple(r) for r in warehouse.near_duplicate_groups(spark, folder).collect()]
+    assert leader and sorted(got) == sorted((v, find(v)) for v in leader)
+
+
+def test_index_lookup_returns_the_stored_postings_of_searched_terms(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    lookups = warehouse.table(spark, folder, "lookups")
+    asked = {r.term for r in search.request_terms(lookups).collect()}
+    stored = [tuple(r) for r in warehouse.tfidf_index_job(spark, folder).collect() if r.term in asked]
+    assert stored and sorted(tuple(r) for r in warehouse.index_lookup(spark, folder).collect()) == sorted(stored)

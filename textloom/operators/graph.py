@@ -37,6 +37,10 @@ from pyspark.sql import functions as F
 from textloom.session import checkpoint_dir
 
 
+# Message rounds of an iterative job between two checkpoints.
+ROUNDS_PER_CHECKPOINT = 4
+
+
 def _check_k(k: int) -> None:
     if not isinstance(k, int) or k < 1:
         raise ValueError(f"k must be an integer >= 1, got {k!r}")
@@ -81,6 +85,42 @@ def aggregate_messages(
     return joined.groupBy(F.col("dst").alias("id")).agg(agg(message).alias("value"))
 
 
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """``(id, page_rank)``: every vertex passes its rank on along its out-links.
+
+    The ranks solve ``rank(v) = 1 - damping + damping * sum(rank(u) / out_degree(u))``
+    over the edges ``u -> v`` and each lies within ``tolerance`` (relative) of
+    the solution.  Parallel edges and self-loops count; a vertex without
+    out-edges passes nothing on.
+
+    Only the last round's gain travels, so ranks grow towards the solution.
+    If no vertex gains more than ``r`` times what it gained a round earlier,
+    that holds for all later rounds, which bounds what is still to come by a
+    geometric series; so does the total gain, which shrinks by ``damping``.
+    """
+    checkpoint_dir(edges.sparkSession)
+    links = adjacency(edges).checkpoint()
+    base = F.lit(1 - damping)
+    ranks = vertex_degrees(edges).select("id", "out_degree", base.alias("rank"), base.alias("gain"), base.alias("before"))
+    passed_on = F.lit(damping) * F.col("src_gain") * F.col("mult") / F.col("src_out_degree")
+    while True:
+        for _ in range(ROUNDS_PER_CHECKPOINT):
+            received = aggregate_messages(ranks.where("gain > 0"), links, passed_on, F.sum)
+            gain = F.coalesce("value", F.lit(0.0))
+            ranks = ranks.join(received, "id", "left").select(
+                "id", "out_degree", (F.col("rank") + gain).alias("rank"), gain.alias("gain"), F.col("gain").alias("before")
+            )
+        ranks = ranks.checkpoint()
+        share, growth, total = ranks.agg(
+            F.max(F.col("gain") / F.col("rank")),
+            F.max(F.when(F.col("gain") > 0, F.col("gain") / F.col("before"))),
+            F.sum("gain"),
+        ).first()
+        by_growth = share is None or growth is None or (growth < 1 and share * growth / (1 - growth) <= tolerance)
+        if by_growth or total * damping / (1 - damping) <= tolerance * (1 - damping):
+            return ranks.select("id", F.col("rank").alias("page_rank"))
+
+
 def in_neighbor_sources(edges: DataFrame) -> DataFrame:
     """``(id, n_in, sources)``: the source of every in-edge, sorted, repeats kept."""
     return edges.groupBy(F.col("dst").alias("id")).agg(

@@ -33,6 +33,7 @@ from textloom.operators import index as ix
 from textloom.operators import search
 from textloom.operators import similarity as sim
 from textloom.operators import sketches
+from textloom.operators.components import linked_groups
 from textloom.plans import jobs
 from textloom.plans.incremental import IndexStore, PairCountStore
 from textloom.session import work_path
@@ -153,6 +154,15 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return sim.set_similarity_join(_doc_term_sets(_docs(spark, folder)), SIMILARITY_THRESHOLD)
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, representative)``: documents linked by chains of near-duplicate pairs.
+
+    The representative is the smallest id of the group; all others can be dropped.
+    """
+    pairs = document_near_duplicates(spark, folder)
+    return linked_groups(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))).toDF("doc_id", "representative")
+
+
 def incremental_index_update(spark: SparkSession, folder: str) -> DataFrame:
     """Index of the lines before the cutoff, then updated with the rest.
 
@@ -190,6 +200,11 @@ def tfidf_index_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_index(spark, out + "/postings")
 
 
+def index_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """``(term, doc_id, weight)``: written postings of all terms that were searched for."""
+    return search.lookup_terms(tfidf_index_job(spark, folder), table(spark, folder, "lookups"))
+
+
 # ----------------------------------------------------------- text_lines
 
 
@@ -317,6 +332,11 @@ def graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
     return graph.graph_vertices(_link_edges(spark, folder))
 
 
+def page_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, page_rank)`` of every vertex."""
+    return graph.page_rank(_link_edges(spark, folder))
+
+
 def in_neighbor_sources(spark: SparkSession, folder: str) -> DataFrame:
     """``(id, n_in, sources)``."""
     return graph.in_neighbor_sources(_link_edges(spark, folder))
