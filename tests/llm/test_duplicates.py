@@ -10,7 +10,7 @@ import xxhash
 from tests.llm.rows import documents, texts
 from textloom.llm import line_dedup, paragraph_sketch, simhash
 from textloom.llm.common import SPACES, UPPER, LOWER
-from textloom.llm.components import connected_components
+from textloom.operators.components import connected_components
 
 FOLD = str.maketrans(UPPER, LOWER)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textloom.llm.common import LOWER, UPPER, with_text_results
-from textloom.llm.components import connected_components
+from textloom.operators.components import connected_components
 from textloom.session import checkpoint_dir
 
 SEED = 42
