@@ -7,7 +7,7 @@ import re
 import numpy as np
 import xxhash
 
-from tests.llm.rows import documents, texts
+from tests.llm.rows import documents, prose, texts
 from textloom.llm import line_dedup, paragraph_sketch, simhash
 from textloom.llm.common import SPACES, UPPER, LOWER
 from textloom.operators.components import connected_components
@@ -95,3 +95,15 @@ def test_fingerprints_of_versions(spark):
     assert got[30].fingerprint == got[301].fingerprint != got[40].fingerprint
     assert paragraph_sketch.fingerprint_versions(documents(spark)).count() == len(texts())
     assert paragraph_sketch.fingerprint_versions(documents(spark, [])).count() == 0
+
+
+def test_an_edit_leaves_the_rest_of_a_long_line(spark):
+    line = prose("en", 3000, 7).replace("\n", " ")
+    without_spaces = "".join(prose("de", 3000, 8).split())
+    few_words = "one two three " * 800
+    rows = [(1, line), (2, prose("en", 3000, 9).replace("\n", " ")), (3, without_spaces), (4, few_words), (5, line[:9000] + "!" + line[9000:])]
+    got = {r.doc_id: r for r in paragraph_sketch.fingerprint_versions(documents(spark, rows)).collect()}
+    # three quarters are shared, and each version has a quarter of its own
+    assert abs(got[1].near_edited - 0.6) < 0.05 and got[1].near_next < 0.05
+    assert got[3].near_edited > 0.5 and got[4].near_edited > 0
+    assert 0.97 < got[5].near_next < 1  # the first document follows the last

@@ -1,7 +1,9 @@
 """Document fingerprints that show which paragraphs differ between versions.
 
-A text's paragraphs (its lines) are hashed to 64-bit digests.  Every digest is added to one cell in each third of a small table; a
-cell holds a count, the XOR of its digests and the XOR of their check values.
+A text's paragraphs are its lines, with long lines cut further at places that
+the words around them set, so that an edit changes only what it touches.  They
+are hashed to 64-bit digests.  Every digest is added to one cell in each third
+of a small table; a cell holds a count, the XOR of its digests and the XOR of their check values.
 The table of one version less that of another holds only what differs: equal
 paragraphs cancel out.  Cells left with a single digest give it away, taking it
 out of its other cells frees more, and so on until the table is empty.  If
@@ -15,6 +17,8 @@ grows in line with their length.  Everything is Spark's own expressions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +33,11 @@ FINGERPRINT_WIDTH, WIDTHS = 4, (8, 16, 32, 64, 128, 256, 512, 1024, 2048, 4096)
 PER_SECTION = 6
 ROUNDS = 12
 
+# A line is cut after each word whose hash is the least among REACH words on either side.
+REACH = 8
+# Words end after white space; from 32 characters without any, every character counts as a word.
+WORD_ENDS = r"(?<=\s)|(?<=\S{32})"
+
 CELL = "struct<n:int,digest:bigint,check:bigint>"
 STATE = f"struct<cells:array<{CELL}>,left:array<bigint>,right:array<bigint>>"
 DIFFERENCE = "struct<left:array<bigint>,right:array<bigint>>"
@@ -39,9 +48,29 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def cut_line(line: Column) -> Column:
+    """``line`` with a line feed at every cut; lines of up to twice REACH words have none.
+
+    A cut depends on the REACH words before and after it alone.  Equal words
+    tie, so a line that repeats a few words is cut at every repetition.
+    """
+    steps = [step for n in range(1, REACH + 1) for step in (-n, n)]
+
+    def cut(words: Column) -> Column:
+        def marked(hashes: Column) -> Column:
+            # The nearest words come first: most words are ruled out by one of them.
+            least = lambda i: reduce(and_, [F.get(hashes, i) <= F.get(hashes, i + step) for step in steps])
+            return F.array_join(F.transform(words, lambda word, i: F.when(least(i), F.concat(word, F.lit("\n"))).otherwise(word)), "")
+
+        return F.when(F.size(words) > 2 * REACH, bind(F.transform(words, lambda word: F.xxhash64(word)), marked))
+
+    return F.coalesce(bind(F.split(line, WORD_ENDS), cut), line)
+
+
 def paragraphs(text: Column) -> Column:
     """Distinct digests of a text's paragraphs; none for an empty text."""
-    parts = F.filter(F.split(text, "\n"), lambda p: F.length(p) > 0)
+    cut = F.array_join(F.transform(F.split(text, "\n"), cut_line), "\n")
+    parts = F.filter(F.split(cut, "\n"), lambda p: F.length(p) > 0)
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
@@ -53,13 +82,19 @@ def _xor(digests: Column, start: Column, value=lambda x: x) -> Column:
     return F.aggregate(digests, start, lambda total, x: total.bitwiseXOR(value(x)))
 
 
-def table(digests: Column, width: Column) -> Column:
-    """The cells of a set of digests: three thirds of ``width`` cells, a power of two."""
+def table(digests: Column, width: Column, negative: Column | None = None) -> Column:
+    """The cells of a set of digests: three thirds of ``width`` cells, a power of two.
+
+    Digests that are also in ``negative`` count as -1.
+    """
     none = F.lit(0).cast("long")
 
     def third(start: int) -> Column:
         def cell(own: Column) -> Column:
-            return F.struct(F.size(own).alias("n"), _xor(own, none).alias("digest"), _xor(own, none, F.xxhash64).alias("check"))
+            n = F.size(own)
+            if negative is not None:
+                n = n - 2 * F.size(F.filter(own, lambda x: F.array_contains(negative, x)))
+            return F.struct(n.alias("n"), _xor(own, none).alias("digest"), _xor(own, none, F.xxhash64).alias("check"))
 
         members = lambda i: F.filter(digests, lambda x: _field(x, start, width) == i)
         return F.transform(F.transform(F.sequence(none, width - 1), members), cell)
@@ -95,9 +130,9 @@ def peel(cells: Column, width: Column) -> Column:
         sides = bind(single, lambda found: F.struct(side(1)(found).alias("left"), side(-1)(found).alias("right")))
 
         def without(new: Column) -> Column:
-            gone = lambda name: bind(new[name], lambda digests: table(digests, width))
+            gone = bind(F.concat(new["left"], new["right"]), lambda digests: table(digests, width, new["right"]))
             return F.struct(
-                subtract(state["cells"], subtract(gone("left"), gone("right"))).alias("cells"),
+                subtract(state["cells"], gone).alias("cells"),
                 F.concat(state["left"], new["left"]).alias("left"),
                 F.concat(state["right"], new["right"]).alias("right"),
             ).cast(STATE)
