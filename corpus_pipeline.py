@@ -19,10 +19,16 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told, such as texts without a letter."""
+    """Drop texts without a letter, in which no language can be told.
+
+    Without any label no language can be learned; then too, every text with a
+    letter stays.
+    """
     profiles = language_id.fit_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
     found = language_id.identify_languages(docs, profiles)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(COLUMNS)
+    return found.where(F.size("languages") > 0).select(COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

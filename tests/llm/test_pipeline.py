@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from tests.llm.rows import documents
+from tests.llm.rows import documents, texts
 
 
 def test_stages_hand_on_documents(spark, tmp_path):
@@ -20,3 +22,11 @@ def test_copies_go_and_others_stay(spark, tmp_path):
     docs = documents(spark).select(corpus_pipeline.COLUMNS)
     kept = {r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()}
     assert not {301, 302} & kept and {*range(0, 300, 10), None} <= kept
+
+
+def test_texts_with_letters_stay_without_known_labels(spark, tmp_path):
+    want = sorted(str(i) for i, t in texts() if any(c.isalpha() for c in t or ""))
+    for label in (None, "und"):
+        docs = documents(spark).withColumn("lang", F.lit(label).cast("string"))
+        kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()
+        assert sorted(str(r.doc_id) for r in kept) == want
