@@ -29,6 +29,19 @@ def test_scores_count_the_whole_corpus_and_beat_single_tokens(spark):
     assert ngram_model.score_texts(docs, F.lit(False)).count() == len(texts())
 
 
+def test_counts_above_32_bits(spark, monkeypatch):
+    # every block reports its counts 2^31 times over, as a very large corpus would
+    plain, times = ngram_model._unpacked, 2**31
+    many = lambda data, dtype="<u4": plain(data, dtype).astype(np.int64) * times if dtype == "<u4" else plain(data, dtype)
+    monkeypatch.setattr(ngram_model, "_unpacked", many)
+    rows = [(i, "a a a b") for i in range(40)]
+    got = ngram_model.score_texts(documents(spark, rows), F.lit(True)).collect()
+    total = 40 * 5 * times
+    want = sum(np.log10((n * times + 1) / (total + 3 + 1)) for n in (120, 120, 120, 40, 40))
+    assert {r.train_tokens for r in got} == {total} and {r.n_known for r in got} == {5}
+    assert all(abs(r.base_score - want) < 1e-9 and want < r.score <= 0 for r in got)
+
+
 def test_languages_of_unseen_and_mixed_texts(spark):
     docs = documents(spark)
     profiles = language_id.fit_profiles(docs.where("doc_id < 200"))

@@ -35,6 +35,8 @@ TUNING_SHARE = 10
 CONTEXT_BUCKETS = 40
 # Ratios of two estimates are counted in steps of 2^(1/STEPS) during the learning.
 STEPS = 16
+# Counts of one block fit 32 bits, those of the corpus may not; signed, as they are subtracted.
+TOTAL = "<i8"
 END = b" \xff\n"  # 0xFF occurs in no UTF-8 text
 U = np.uint64
 
@@ -151,7 +153,7 @@ def _components(docs: DataFrame, learn: Column, text: str) -> DataFrame:
         rows = []
         for block, a, b in zip(sent["block"], cuts, cuts[1:]):
             own = place[a:b]
-            rows.append((block, sent["range"].iloc[0], _packed(totals["learned"][own]), _packed(totals["tuned"][own])))
+            rows.append((block, sent["range"].iloc[0], _packed(totals["learned"][own], TOTAL), _packed(totals["tuned"][own], TOTAL)))
         back = pd.DataFrame(rows, columns=["block", "range", "learned", "tuned"])
         back["types"] = int(np.count_nonzero(totals["learned"][is_word]))
         back["tokens"] = int(totals["learned"][is_word].sum())
@@ -162,8 +164,8 @@ def _components(docs: DataFrame, learn: Column, text: str) -> DataFrame:
         words, pairs, lengths = ngrams(block["text"].tolist())
         _, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
         counts = counts.sort_values("range")
-        learned = np.concatenate([_unpacked(x) for x in counts["learned"]]).astype(np.int64)
-        tuned = np.concatenate([_unpacked(x) for x in counts["tuned"]])
+        learned = np.concatenate([_unpacked(x, TOTAL) for x in counts["learned"]])
+        tuned = np.concatenate([_unpacked(x, TOTAL) for x in counts["tuned"]])
         tokens, types, tuning_tokens = (int(counts[c].sum()) for c in ("tokens", "types", "tuning_tokens"))
         rest = learned - tuned
         cuts = np.cumsum([0, *lengths])
@@ -174,10 +176,10 @@ def _components(docs: DataFrame, learn: Column, text: str) -> DataFrame:
             start = place[a - 1] if a else place[len(words) - 1]
             left = (b"", b"", 0)
             if tunes:  # what remains of the counts without the tuning documents
-                left = (_packed(rest[place[a:b]]), _packed(rest[place[len(words) + a : len(words) + b]]), int(rest[start]))
+                left = (_packed(rest[place[a:b]], TOTAL), _packed(rest[place[len(words) + a : len(words) + b]], TOTAL), int(rest[start]))
             rows.append(
                 (doc_id, learn, tunes, b - a, int((word > 0).sum()), tokens, types, tuning_tokens, base)
-                + (_packed(word), _packed(pair), int(learned[start]), *left)
+                + (_packed(word, TOTAL), _packed(pair, TOTAL), int(learned[start]), *left)
             )
         return pd.DataFrame(rows, columns=[c.split()[0] for c in COMPONENTS.split(", ")])
 
@@ -234,7 +236,10 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
                 kinds = []
                 for row in batch.itertuples(index=False):
                     alone, after, bucket = estimates(
-                        _unpacked(row.word_left), _unpacked(row.pair_left), row.start_left, row.tokens - row.tuning_tokens
+                        _unpacked(row.word_left, TOTAL),
+                        _unpacked(row.pair_left, TOTAL),
+                        row.start_left,
+                        row.tokens - row.tuning_tokens,
                     )
                     flat = 1 / (row.types + 1)
                     ratio = alone / flat if single is None else after / (single * alone + (1 - single) * flat)
@@ -260,7 +265,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
         for batch in batches:
             scores = []
             for row in batch.itertuples(index=False):
-                alone, after, bucket = estimates(_unpacked(row.word), _unpacked(row.pair), row.start, row.tokens)
+                alone, after, bucket = estimates(_unpacked(row.word, TOTAL), _unpacked(row.pair, TOTAL), row.start, row.tokens)
                 mixed = single * alone + (1 - single) / (row.types + 1)
                 scores.append(float(np.log10(weights[bucket] * after + (1 - weights[bucket]) * mixed).sum()))
             kept = batch[["doc_id", "learn", "n_tokens", "n_known", "tokens", "base_score"]]
