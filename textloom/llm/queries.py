@@ -13,6 +13,7 @@ from textloom.llm import (
     bpe,
     language_id,
     line_dedup,
+    merkle,
     mixing,
     nearest,
     ngram_model,
@@ -21,7 +22,7 @@ from textloom.llm import (
     quality,
     simhash,
 )
-from textloom.llm.common import id_share, read_table, tokenizer_file
+from textloom.llm.common import id_share, lower_ascii, read_table, tokenizer_file
 
 CONTEXT_TOKENS = 1024
 
@@ -95,3 +96,21 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraph fingerprints of every document and of an edited version, with their likeness."""
     return paragraph_sketch.fingerprint_versions(read_table(spark, folder, "documents"))
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the manifest of the corpus, and whether its text is still the one recorded.
+
+    The check is made on changed texts too: a fifth of the documents claims a
+    lower-cased text, which the manifest must refuse where it differs.
+    """
+    docs = read_table(spark, folder, "documents")
+    fields = lambda text: [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text]
+    leaf = merkle.leaf_digest(*fields(F.col("text")))
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    claimed = F.when(altered, merkle.leaf_digest(*fields(lower_ascii(F.col("text")))))
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), claimed.alias("claimed"))
+    manifest = merkle.build_manifest(rows, "source", "doc_id")
+    asked = manifest.leaves.withColumn("claimed", F.coalesce("claimed", "leaf"))
+    checked = merkle.check_leaves(manifest, asked, "claimed")
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
