@@ -61,6 +61,11 @@ def id_share(id_column: Column, parts: int) -> Column:
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % parts, F.lit(0))
 
 
+def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
+    """Content of a binary tokenizer file, with the rules of :func:`tokenizer_file`."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Content of a tokenizer file, read once by the calling process.
 

@@ -21,6 +21,7 @@ import hashlib
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,15 +169,15 @@ def _missing(places: list[int], width: int) -> list[tuple[int, int]]:
     return lacking
 
 
-def _expand(leaves: pd.DataFrame, fetched: pd.DataFrame, trees: int, digest: str) -> tuple[list, dict, str]:
+def _expand(leaves: dict[str, list], fetched: dict[str, list], trees: int) -> tuple[list, dict, str]:
     """What a batch of leaves of one tree shares on its way to the root.
 
     Returns the levels to climb as ``(tree, level)``, the siblings' digests left
     and right of every node by ``(tree, level, place)``, and the tree's own root.
     """
-    tree, width = int(leaves["tree"].iloc[0]), int(leaves["width"].iloc[0])
-    known = {(t, l, p): d for t, l, p, d in zip(fetched["node_tree"], fetched["level"], fetched["node"], fetched["digest"])}
-    known |= {(tree, 0, p): d for p, d in zip(leaves["place"], leaves[digest])}
+    tree, width = leaves["tree"][0], leaves["width"][0]
+    known = dict(zip(zip(fetched["node_tree"], fetched["level"], fetched["node"]), fetched["digest"]))
+    known |= {(tree, 0, place): digest for place, digest in zip(leaves["place"], leaves["leaf"])}
     around, steps = {}, []
     for t, width, places in ((tree, width, set(leaves["place"])), (TOP, trees, {tree})):
         level = 0
@@ -208,6 +209,7 @@ def check_leaves(manifest: Manifest, asked: DataFrame, claimed: str, digest: str
     trees, root = manifest.trees, manifest.root
     batch = F.floor(F.col("place") / BATCH).alias("_batch")
     added = ["subroot", "root", "proof_sha256", "folded_root", "verified", "proof", "_batch"]
+    columns = {"tree": "tree", "place": "place", "width": "width", "leaf": digest, "claimed": claimed}
     asked = asked.select(*[c for c in asked.columns if c not in added], batch)
 
     def lacking(leaves: pd.DataFrame) -> pd.DataFrame:
@@ -216,10 +218,11 @@ def check_leaves(manifest: Manifest, asked: DataFrame, claimed: str, digest: str
         nodes += [(tree, at, TOP, *n) for n in _missing([tree], trees)]
         return pd.DataFrame(nodes, columns=["tree", "_batch", "node_tree", "level", "node"])
 
-    def expand(leaves: pd.DataFrame, fetched: pd.DataFrame) -> pd.DataFrame:
-        steps, around, subroot = _expand(leaves, fetched, trees, digest)
-        tree, rows = int(leaves["tree"].iloc[0]), []
-        for place, folded in zip(leaves["place"], leaves[claimed]):
+    def expand(rows: pa.Table, fetched: pa.Table) -> pa.Table:
+        leaves = {name: rows.column(c).to_pylist() for name, c in columns.items()}
+        steps, around, subroot = _expand(leaves, fetched.to_pydict(), trees)
+        tree, made = leaves["tree"][0], []
+        for place, folded in zip(leaves["place"], leaves["claimed"]):
             siblings, folded = [], folded or ""
             for t, level in steps:
                 place = tree if t == TOP and level == 0 else place
@@ -227,12 +230,13 @@ def check_leaves(manifest: Manifest, asked: DataFrame, claimed: str, digest: str
                 siblings += (left, right)
                 folded, place = _digest(left + folded + right), place // FAN_OUT
             text = "".join(siblings)
-            rows.append((_digest(text), folded, [text[i : i + HEX_DIGITS] for i in range(0, len(text), HEX_DIGITS)] if proofs else None))
-        leaves = leaves.drop(columns="_batch").reset_index(drop=True)
-        made = pd.DataFrame(rows, columns=["proof_sha256", "folded_root", "proof"])
-        made["subroot"], made["root"] = subroot, root
-        made["verified"] = made["folded_root"] == root
-        return pd.concat([leaves, made], axis=1)
+            proof = [text[i : i + HEX_DIGITS] for i in range(0, len(text), HEX_DIGITS)] if proofs else None
+            made.append((subroot, root, _digest(text), folded, folded == root, proof))
+        types = [*[pa.string()] * 4, pa.bool_(), pa.list_(pa.string())]
+        rows = rows.drop_columns("_batch")
+        for name, values, kind in zip(added, zip(*made), types):
+            rows = rows.append_column(name, pa.array(values, kind))
+        return rows
 
     wanted = asked.select("tree", "_batch", "place", "width").groupBy("tree", "_batch").applyInPandas(
         lacking, "tree long, _batch long, node_tree long, level int, node long"
@@ -241,5 +245,5 @@ def check_leaves(manifest: Manifest, asked: DataFrame, claimed: str, digest: str
     fetched = wanted.join(nodes, ["node_tree", "level", "node"])
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in asked.schema if f.name != "_batch")
     schema = f"{kept}, subroot string, root string, proof_sha256 string, folded_root string, verified boolean, proof array<string>"
-    checked = asked.groupBy("tree", "_batch").cogroup(fetched.groupBy("tree", "_batch")).applyInPandas(expand, schema)
+    checked = asked.groupBy("tree", "_batch").cogroup(fetched.groupBy("tree", "_batch")).applyInArrow(expand, schema)
     return checked if proofs else checked.drop("proof")

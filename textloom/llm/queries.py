@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.llm import (
+    alignment,
     bpe,
     language_id,
     line_dedup,
@@ -20,9 +21,10 @@ from textloom.llm import (
     paragraph_sketch,
     prefix_counts,
     quality,
+    quality_rules,
     simhash,
 )
-from textloom.llm.common import id_share, lower_ascii, read_table, tokenizer_file
+from textloom.llm.common import id_share, lower_ascii, read_table, tokenizer_bytes, tokenizer_file
 
 CONTEXT_TOKENS = 1024
 
@@ -114,3 +116,25 @@ def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
     asked = manifest.leaves.withColumn("claimed", F.coalesce("claimed", "leaf"))
     checked = merkle.check_leaves(manifest, asked, "claimed")
     return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether rules learned from the labels keep it.
+
+    Documents labelled toxic or of low quality are the bad ones.  A fifth of the
+    documents is never learned from, so that the rules can be judged on it.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = id_share(F.col("doc_id"), 5) == 0
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", bad.alias("bad"))
+    judged = quality_rules.judge_documents(docs, *quality_rules.fit_rules(docs, labels))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule", held_out.alias("held_out"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer line up on every document, scored by the whole corpus."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = tokenizer_bytes("piece_bpe_32k.model")
+    return alignment.align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), model).documents
