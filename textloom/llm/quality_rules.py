@@ -49,7 +49,7 @@ STATISTICS = {
 # Most labelled documents that rules are learned from, and most marked words.
 SAMPLE, MOST_MARKED = 20_000, 1_000
 # A marked word occurs in this share of the bad documents at least, which make up this share of its documents.
-MARKED_SUPPORT, MARKED_PRECISION = 0.03, 0.95
+MARKED_SUPPORT, MARKED_PRECISION = 0.01, 0.95
 # Conditions of one rule, rules of a list, and the least share of bad documents among those that a rule drops.
 MOST_CONDITIONS, MOST_RULES, LEAST_PRECISION = 4, 40, 0.95
 # Bytes split into words at a time.
