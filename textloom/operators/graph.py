@@ -25,6 +25,8 @@ Plans:
   highest-ranked vertex.  A vertex has at most ``sqrt(2E)`` neighbors of
   higher rank, so the intermediate wedges stay near ``O(E^1.5)`` even when
   one vertex holds a large share of all edges.
+* Longer cycles are put together from two half-paths below their
+  highest-ranked vertex.
 """
 
 from __future__ import annotations
@@ -384,26 +386,42 @@ def _four_cycle_sets(o: DataFrame) -> DataFrame:
     return cyc.select(F.array_sort(F.array("u", "v1", "w", "v2")).alias("vertices")).distinct()
 
 
-def _simple_cycle_sets(edges: DataFrame, k: int) -> DataFrame:
-    """Vertex sets of simple directed k-cycles for any ``k >= 2``.
+def _half_paths(steps: DataFrame, length: int) -> DataFrame:
+    """``(top, end, inner)``: paths of ``length`` steps from a vertex over lower-ranked ones only.
 
-    Paths start at their smallest vertex, only visit larger vertices, never
-    revisit one, and close on the last hop.  Exponential in ``k`` but exact.
+    ``steps`` has ``s, s_rank, t, t_rank``.  ``inner`` holds the vertices between
+    the two ends, ascending: paths over the same vertices count once.
     """
-    simple = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    paths = simple.filter(F.col("dst") > F.col("src")).select(
-        F.col("src").alias("start"), F.col("dst").alias("end"), F.array("src", "dst").alias("path")
+    no_vertex = F.array().cast("array<bigint>")
+    paths = steps.where("t_rank < s_rank").select(
+        F.col("s").alias("top"), F.col("s_rank").alias("top_rank"), no_vertex.alias("inner"), F.col("t").alias("end")
     )
-    step = simple.select(F.col("src").alias("via"), F.col("dst").alias("next"))
-    for _ in range(k - 2):
-        paths = (
-            paths.join(step, paths["end"] == step["via"])
-            .filter((F.col("next") > F.col("start")) & ~F.array_contains("path", F.col("next")))
-            .select("start", F.col("next").alias("end"), F.array_append("path", F.col("next")).alias("path"))
-        )
-    back = step.select(F.col("via").alias("b_from"), F.col("next").alias("b_to"))
-    closed = paths.join(back, (paths["end"] == back["b_from"]) & (paths["start"] == back["b_to"]))
-    return closed.select(F.array_sort("path").alias("vertices")).distinct()
+    for _ in range(length - 1):
+        paths = paths.join(steps.select(F.col("s").alias("end"), "t", "t_rank"), "end")
+        paths = paths.where((F.col("t_rank") < F.col("top_rank")) & ~F.array_contains("inner", F.col("t")))
+        inner = F.array_sort(F.array_append("inner", F.col("end"))).alias("inner")
+        paths = paths.select("top", "top_rank", inner, F.col("t").alias("end")).distinct()
+    return paths.select("top", "end", "inner")
+
+
+def _long_cycle_sets(o: DataFrame, k: int) -> DataFrame:
+    """Vertex sets of simple directed k-cycles for any ``k >= 4``, by halves that meet in the middle.
+
+    A cycle is cut at its highest-ranked vertex and at the one opposite.  One
+    half runs along the edges and the other against them, so only paths of half
+    the length are listed, and halves over the same vertices are one.  ``o`` is
+    the oriented edge table of :func:`_oriented`.
+    """
+    lo, hi = F.struct("lo_deg", "lo"), F.struct("hi_deg", "hi")
+    up = o.where("up").select(F.col("lo").alias("s"), lo.alias("s_rank"), F.col("hi").alias("t"), hi.alias("t_rank"))
+    down = o.where("down").select(F.col("hi").alias("s"), hi.alias("s_rank"), F.col("lo").alias("t"), lo.alias("t_rank"))
+    # ranks as structs of one type, so that both tables fit together
+    rank = "struct<deg: bigint, id: bigint>"
+    steps = up.union(down).select("s", F.col("s_rank").cast(rank).alias("s_rank"), "t", F.col("t_rank").cast(rank).alias("t_rank"))
+    out = _half_paths(steps, k - k // 2)
+    back = _half_paths(steps.toDF("t", "t_rank", "s", "s_rank").select("s", "s_rank", "t", "t_rank"), k // 2)
+    met = out.join(back.withColumnRenamed("inner", "others"), ["top", "end"]).where(~F.arrays_overlap("inner", "others"))
+    return met.select(F.array_sort(F.concat(F.array("top", "end"), "inner", "others")).alias("vertices")).distinct()
 
 
 def cycle_vertex_sets(edges: DataFrame, k: int) -> DataFrame:
@@ -421,7 +439,7 @@ def _cycle_sets(edges: DataFrame, k: int, und: DataFrame | None, o: DataFrame |
         return _triangle_sets(o if o is not None else _oriented(edges))
     if k == 4:
         return _four_cycle_sets(o if o is not None else _oriented(edges))
-    return _simple_cycle_sets(edges, k)
+    return _long_cycle_sets(o if o is not None else _oriented(edges), k)
 
 
 def closed_walk_vertex_sets(edges: DataFrame, k: int) -> DataFrame:
@@ -450,7 +468,7 @@ def count_cycles(edges: DataFrame, ks: int | list[int] = (1, 2, 3, 4)) -> DataFr
     if any(k >= 2 for k in ks):
         checkpoint_dir(spark)
         und = _undirected(edges).checkpoint()
-        if any(k in (3, 4) for k in ks):
+        if any(k >= 3 for k in ks):
             o = _orient(und).checkpoint()
     counts = None
     for k in ks:

@@ -18,7 +18,7 @@ from textloom.operators import graph
 from textloom.operators import index as ix
 from textloom.operators import similarity as sim
 from textloom.sources.documents import parse_document_lines
-from textloom.sources.edges import parse_edge_lines
+from textloom.sources.edges import edges_from_lines, parse_edge_lines
 from textloom.sources.frequency_files import write_relative_frequency
 from textloom.sources.index_files import write_index
 from textloom.sources.lines import distinct_lines
@@ -54,23 +54,49 @@ def relative_frequency_job(lines: DataFrame, output_path: str) -> None:
     write_relative_frequency(co.relative_frequency(words), output_path)
 
 
-def cycle_count_job(
-    lines: DataFrame, k: int = 3, quarantine_path: str | None = None
-) -> DataFrame:
-    """``(k, n_cycles)`` for an edge-list line table.
+def _set_aside(rejected: DataFrame, path: str) -> None:
+    """Write rejected lines to ``path`` and how many there are, by reason, to ``path``-counts."""
+    rejected.write.mode("errorifexists").parquet(path)
+    written = rejected.sparkSession.read.schema(rejected.schema).parquet(path)
+    written.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines")).write.mode("errorifexists").parquet(f"{path}-counts")
 
-    Rejected lines are written with their reason to ``quarantine_path``
-    when one is given.  Repeated lines are parallel edges.
+
+def read_documents_job(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """``(file_name, line_no, doc_id, text)`` of the accepted ``doc_id text`` lines.
+
+    Rejected lines are written to ``quarantine_path`` (Parquet, with ``reason``)
+    and counted in ``quarantine_path``-counts.
+    """
+    parsed = parse_document_lines(distinct_lines(lines))
+    rejected = parsed.filter(~F.col("accepted"))
+    _set_aside(rejected.select("file_name", "line_no", "value", F.lit("bad document id").alias("reason")), quarantine_path)
+    return parsed.filter("accepted").select("file_name", "line_no", "doc_id", "text")
+
+
+def read_edges_job(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """``(file_name, line_no, src, dst)`` of the accepted edge-list lines.
+
+    Rejected lines are written to ``quarantine_path`` (Parquet, with ``reason``)
+    and counted in ``quarantine_path``-counts.
     """
-    if not isinstance(k, int) or k < 1:
-        raise ValueError(f"k must be an integer >= 1, got {k!r}")
     parsed = parse_edge_lines(lines)
-    if quarantine_path is not None:
-        parsed.filter(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "value", "reason"
-        ).write.mode("errorifexists").parquet(quarantine_path)
-    edges = parsed.filter(F.col("reason").isNull()).select("src", "dst")
-    return graph.count_cycles(edges, [k])
+    rejected = parsed.filter(F.col("reason").isNotNull())
+    _set_aside(rejected.select("file_name", "line_no", "value", "reason"), quarantine_path)
+    return parsed.filter(F.col("reason").isNull()).select("file_name", "line_no", "src", "dst")
+
+
+def cycle_count_job(lines: DataFrame, k: int | list[int] = 3, quarantine_path: str | None = None) -> DataFrame:
+    """``(k, n_cycles)`` for an edge-list line table, one row for each ``k`` asked for.
+
+    With a ``quarantine_path`` rejected lines are set aside and counted as in
+    :func:`read_edges_job`.  Repeated lines are parallel edges.
+    """
+    ks = k if isinstance(k, list) else [k]
+    for one in ks:
+        if not isinstance(one, int) or one < 1:
+            raise ValueError(f"k must be an integer >= 1, got {one!r}")
+    edges = edges_from_lines(lines) if quarantine_path is None else read_edges_job(lines, quarantine_path)
+    return graph.count_cycles(edges.select("src", "dst"), ks)
 
 
 def set_similarity_join_job(

@@ -30,15 +30,15 @@ from pyspark.sql import functions as F
 from textloom.operators import cooccurrence as co
 from textloom.operators import graph
 from textloom.operators import index as ix
-from textloom.operators import search
+from textloom.operators import history, phrases, reachability, related, search
 from textloom.operators import similarity as sim
 from textloom.operators import sketches
 from textloom.operators.components import linked_groups
 from textloom.plans import jobs
 from textloom.plans.incremental import IndexStore, PairCountStore
 from textloom.session import work_path
-from textloom.sources.documents import document_quarantine, documents_from_lines
-from textloom.sources.edges import edge_quarantine, edges_from_lines, edges_from_links
+from textloom.sources.documents import document_quarantine, documents_from_lines, parse_document_lines
+from textloom.sources.edges import edge_quarantine, edges_from_links
 from textloom.sources.frequency_files import read_relative_frequency_lines, write_relative_frequency
 from textloom.sources.index_files import read_index, read_index_lines, write_index
 from textloom.sources.lines import distinct_lines
@@ -46,6 +46,8 @@ from textloom.sources.lines import distinct_lines
 # Parameters of the standard reports.
 WALK_LENGTH = 3
 CYCLE_LENGTHS = (1, 2, 3, 4)
+JOB_CYCLE_LENGTHS = (1, 2, 3, 4, 5, 6)
+RELATED_FLOOR = 0.2
 SIMILARITY_THRESHOLD = "0.8"
 TOP_SIMILAR_FLOOR = "0.5"
 UPDATE_CUTOFF = "2026-11-01T00:00:00Z"
@@ -65,8 +67,8 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted ``doc_id text`` lines: ``(file_name, line_no, doc_id, text)``."""
-    return _docs(spark, folder)
+    """Accepted ``doc_id text`` lines: ``(file_name, line_no, doc_id, text)``; the others go to a quarantine."""
+    return jobs.read_documents_job(table(spark, folder, "doc_lines"), work_path(spark, "document-quarantine"))
 
 
 def document_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,6 +165,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return linked_groups(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))).toDF("doc_id", "representative")
 
 
+def related_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, rank, other_id, similarity)``: the ten documents most like each one, by cosine."""
+    return related.related_documents(ix.tfidf(_docs(spark, folder)), RELATED_FLOOR, 10)
+
+
+def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
+    """``(phrase, doc_id, n)``: where the phrases that were searched for stand, and how often."""
+    line = ["file_name", "line_no"]
+    return phrases.phrase_search(ix.tokenize_terms(_docs(spark, folder), line), table(spark, folder, "lookups"), line)
+
+
+def lookup_corpus_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """``(lookup_id, term, n_docs, df, idf)`` as they stood when each request was issued."""
+    lines = distinct_lines(table(spark, folder, "doc_lines"), ["file_name", "line_no", "value", "ingested_at"])
+    docs = parse_document_lines(lines).where("accepted")
+    return history.statistics_as_of(docs, table(spark, folder, "lookups"))
+
+
 def incremental_index_update(spark: SparkSession, folder: str) -> DataFrame:
     """Index of the lines before the cutoff, then updated with the rest.
 
@@ -305,8 +325,8 @@ def frequent_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, line_no, src, dst)`` for every accepted edge line."""
-    return edges_from_lines(table(spark, folder, "edge_lines"))
+    """``(file_name, line_no, src, dst)`` for every accepted edge line; the others go to a quarantine."""
+    return jobs.read_edges_job(table(spark, folder, "edge_lines"), work_path(spark, "edge-quarantine"))
 
 
 def edge_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,6 +340,12 @@ def cycle_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.cycle_count_job(table(spark, folder, "edge_lines"), WALK_LENGTH, out)
 
 
+def cycle_count_job_params(spark: SparkSession, folder: str) -> DataFrame:
+    """``(k, n_cycles)`` for ``k`` = 1 to 6 on the edge-list lines."""
+    out = work_path(spark, "edge-quarantine")
+    return jobs.cycle_count_job(table(spark, folder, "edge_lines"), list(JOB_CYCLE_LENGTHS), out)
+
+
 # ----------------------------------------------------------------- links
 
 
@@ -337,6 +363,11 @@ def page_rank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.page_rank(_link_edges(spark, folder))
 
 
+def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, component)``: groups of vertices that all reach each other, named by their smallest id."""
+    return reachability.strongly_connected_components(_link_edges(spark, folder))
+
+
 def in_neighbor_sources(spark: SparkSession, folder: str) -> DataFrame:
     """``(id, n_in, sources)``."""
     return graph.in_neighbor_sources(_link_edges(spark, folder))

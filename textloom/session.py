@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every textloom job relies on.  Adaptive execution re-plans joins
 # (broadcast when a side turns out small, split skewed partitions) and
@@ -53,3 +53,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh path below the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_dir(spark).rstrip('/')}/textloom/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh table below the shared checkpoint folder and read back.
+
+    Cuts the lineage of an iterative job like a checkpoint.  Unlike one, the
+    table tells the planner its size, so small tables are broadcast, and it
+    carries over none of the conditions that held for its columns, which would
+    double with every round of a loop.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
