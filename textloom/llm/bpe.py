@@ -15,6 +15,7 @@ import heapq
 import json
 import re
 import unicodedata
+from itertools import chain, islice
 
 import regex
 from pyspark.sql import DataFrame
@@ -23,10 +24,18 @@ from textloom.llm.common import with_text_results
 
 # The characters with Unicode's White_Space property.
 UNICODE_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-# Encoded chunks kept per Python worker; the table is emptied when it is full.
+# Encoded chunks and words kept per task; a full table loses its older half.
 CACHED_CHUNKS = 300_000
 
 
+def remember(table: dict, key: str, value: tuple) -> None:
+    """Add an entry to a table of bounded size."""
+    if len(table) >= CACHED_CHUNKS:
+        for old in list(islice(table, CACHED_CHUNKS // 2)):
+            del table[old]
+    table[key] = value
+
+
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary.
 
@@ -61,6 +70,7 @@ class WordBpe:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.byte_characters = byte_characters()
         self.cache: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, tuple[int, ...]] = {}
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word, without a cache."""
@@ -90,12 +100,15 @@ class WordBpe:
             offer(left, after[left])
         return [i for i in ids if i is not None]
 
+    def _word(self, word: str) -> tuple[int, ...]:
+        if (ids := self.words.get(word)) is None:
+            remember(self.words, word, ids := tuple(self.encode_word(word)))
+        return ids
+
     def _chunk(self, chunk: str) -> tuple[int, ...]:
         if (ids := self.cache.get(chunk)) is None:
-            ids = tuple(i for word in self.pieces.findall(chunk) for i in self.encode_word(word))
-            if len(self.cache) >= CACHED_CHUNKS:
-                self.cache.clear()
-            self.cache[chunk] = ids
+            ids = tuple(chain.from_iterable(map(self._word, self.pieces.findall(chunk))))
+            remember(self.cache, chunk, ids)
         return ids
 
     def encode(self, text: str) -> list[int]:

@@ -73,7 +73,8 @@ def with_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _thresholds(places: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: how often all of it is taken, and below which place once more."""
-    full = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    # a source without words has nothing to take
+    full = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     state = targets.withColumn("rounds", full.cast("long")).withColumns(
         {"need": F.col("target") - F.col("rounds") * F.col("source_size"), "bucket": F.lit(0).cast("long")}
     )
