@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tests.conftest import edge_table, line_table
 
 from textloom.operators import graph, phrases, related
+from textloom.operators.cores import core_numbers
 from textloom.operators.index import tfidf, tokenize_terms
 from textloom.operators.ranking import top_with_ties
 from textloom.operators.reachability import strongly_connected_components
+from textloom.operators.temporal import temporal_walks
 from textloom.plans import jobs
 
 
@@ -120,3 +122,33 @@ def test_jobs_set_rejected_lines_aside_and_count_them(spark, tmp_path):
     assert sorted((r.line_no, r.doc_id) for r in kept.where(F.col("doc_id").isNotNull()).collect()) == [(1, 1), (4, 3)]
     assert [(r.line_no, r.value) for r in spark.read.parquet(out).collect()] == [(2, "doc2 c")]
     assert [tuple(r) for r in spark.read.parquet(f"{out}-counts").collect()] == [("bad document id", 1)]
+
+
+def test_core_numbers_equal_peeling(spark):
+    r = random.Random(6)
+    edges = [(r.randrange(12), r.randrange(12)) for _ in range(45)] + [(r.randrange(60), r.randrange(60)) for _ in range(60)]
+    edges += [(99, 99), (0, 98), (98, 0)]
+    near = {v: {b for a, b in edges + [(b, a) for a, b in edges] if a == v and b != v} for e in edges for v in e}
+    want, k = {}, 0
+    while near:
+        v = min(near, key=lambda v: len(near[v]))
+        k = max(k, len(near[v]))
+        want[v] = k
+        for w in near.pop(v):
+            near[w].discard(v)
+    assert {r.id: r.core_number for r in core_numbers(edge_table(spark, edges)).collect()} == want
+    assert core_numbers(edge_table(spark, [])).count() == 0
+
+
+def test_temporal_walks_on_the_edges_of_buckets(spark):
+    day, r = 86400, random.Random(3)
+    at = [0, 1, day - 1, day, day + 1, 2 * day, 3 * day]
+    links = [(i, r.randrange(4), r.randrange(4), r.choice(at)) for i in range(40)] + [(99, 1, None, 5)]
+    df = spark.createDataFrame(links, "link_id long, src long, dst long, at long")
+    got = temporal_walks(df.withColumn("created_at", F.timestamp_seconds("at")), 3).collect()
+    follows = lambda a, b: b[1] == a[2] and 0 < b[3] - a[3] <= day
+    want = [
+        ((a[0], b[0], c[0]), (a[1], b[1], c[1], c[2]))
+        for a in links for b in links if follows(a, b) for c in links[:40] if follows(b, c)
+    ]
+    assert want and Counter((tuple(r.link_ids), tuple(r.path)) for r in got) == Counter(want)

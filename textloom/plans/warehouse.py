@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from textloom.operators import cooccurrence as co
 from textloom.operators import graph
 from textloom.operators import index as ix
-from textloom.operators import history, phrases, reachability, related, search
+from textloom.operators import cores, history, phrases, reachability, related, search, temporal
 from textloom.operators import similarity as sim
 from textloom.operators import sketches
 from textloom.operators.components import linked_groups
@@ -368,6 +368,17 @@ def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame
     return reachability.strongly_connected_components(_link_edges(spark, folder))
 
 
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, core_number)``: how densely knit the part of the graph around each vertex is."""
+    return cores.core_numbers(_link_edges(spark, folder))
+
+
+def temporal_walks(spark: SparkSession, folder: str) -> DataFrame:
+    """``(link_ids, path)``: 3-walks on which each link was made within a day after the one before."""
+    links = table(spark, folder, "links").where("dst IS NOT NULL").select("link_id", "src", "dst", "created_at")
+    return temporal.temporal_walks(links.dropDuplicates(["link_id"]), WALK_LENGTH)
+
+
 def in_neighbor_sources(spark: SparkSession, folder: str) -> DataFrame:
     """``(id, n_in, sources)``."""
     return graph.in_neighbor_sources(_link_edges(spark, folder))
