@@ -88,6 +88,14 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(documents(spark, []), [3, 1, 2]).count() == 0
 
 
+def test_mix_takes_nothing_from_a_source_without_words(spark):
+    rows = [(0, "word " * 30), (1, None), (2, "word"), (3, "a b"), (4, " \n"), (5, "c"), (6, "d e"), (9, "f")]
+    docs = documents(spark, rows).withColumn("source", F.when(F.col("doc_id").isin(1, 4), "empty").otherwise("full"))
+    got = mixing.mix_sources(docs, [3, 1, 2], 1.5, 2).collect()
+    assert len(got) == len(rows) and {(r.target, r.taken) for r in got if r.source == "empty"} == {(0.0, 0)}
+    assert sum(r.taken for r in got) > 0
+
+
 def test_nearest_neighbours_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "VECTOR_BLOCK", 150)
     monkeypatch.setattr(nearest, "QUERY_BLOCK", 10)
