@@ -5,7 +5,6 @@ from textloom.functions.numbers import (
     ceil_times,
     parse_long,
     reaches,
-    significant_key,
 )
 from textloom.functions.text import (
     LINE_BREAK,
@@ -26,7 +25,6 @@ __all__ = [
     "only_term_delimiters",
     "parse_long",
     "reaches",
-    "significant_key",
     "split_lines",
     "split_terms",
     "split_words",

@@ -49,18 +49,3 @@ def ceil_times(n: Column, t: Fraction) -> Column:
     x = n * F.lit(p) + F.lit(q - 1)
     # x - (x mod q) is a multiple of q, so the division is exact
     return ((x - F.pmod(x, F.lit(q))) / F.lit(q)).cast("long")
-
-
-def significant_key(x: Column, digits: int = 10) -> Column:
-    """Ordering key that treats values equal to ``digits`` significant digits as tied.
-
-    Used where near-equal floating point scores (sums taken in a different
-    order, or ``2 log x`` against ``log x**2``) must tie exactly.  The key
-    orders like ``x`` for non-negative ``x``.
-    """
-    e = F.floor(F.log10(x))
-    mantissa = F.rint(x / F.pow(F.lit(10.0), e - F.lit(digits - 1)))
-    # encode as exponent * 10^digits + mantissa; mantissa < 10^digits
-    return F.when(x <= 0, F.lit(-1.0e300)).otherwise(
-        e.cast("double") * F.lit(float(10**digits)) + mantissa
-    )

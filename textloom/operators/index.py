@@ -23,8 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textloom.functions import significant_key, split_terms
-from textloom.operators.ranking import rank_within_groups
+from textloom.functions import split_terms
+from textloom.operators.ranking import rank_within_groups, top_with_ties
 
 
 def tokenize_terms(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -150,17 +150,11 @@ def term_top_documents(tfidf_rows: DataFrame, k: int = 10) -> DataFrame:
 def document_top_terms(postings: DataFrame, k: int = 10) -> DataFrame:
     """For every document its ``k`` heaviest terms ``(doc_id, rank, term, weight)``.
 
-    Weights that agree to ten significant digits tie and fall back to term
-    order, so ``2 log10 x`` and ``log10 x**2`` rank as equals.
+    Weights equal within a relative 1e-9 tie and go by term order, so
+    ``2 log10 x`` and ``log10 x**2`` rank as equals.
     """
-    w = Window.partitionBy("doc_id").orderBy(
-        significant_key(F.col("weight")).desc(), F.col("term")
-    )
-    return (
-        postings.select("doc_id", "term", "weight", F.row_number().over(w).alias("rank"))
-        .filter(F.col("rank") <= k)
-        .select("doc_id", F.col("rank").cast("int").alias("rank"), "term", "weight")
-    )
+    best = top_with_ties(postings.select("doc_id", "term", "weight"), "doc_id", "weight", "term", k)
+    return best.select("doc_id", "rank", "term", "weight")
 
 
 def vocabulary_stats(docs: DataFrame) -> DataFrame:

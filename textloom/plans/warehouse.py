@@ -30,13 +30,14 @@ from pyspark.sql import functions as F
 from textloom.operators import cooccurrence as co
 from textloom.operators import graph
 from textloom.operators import index as ix
-from textloom.operators import cores, history, phrases, reachability, related, search, temporal
+from textloom.operators import cores, history, phrases, reachability, related, search, suggestions, tags, temporal
 from textloom.operators import similarity as sim
 from textloom.operators import sketches
 from textloom.operators.components import linked_groups
 from textloom.plans import jobs
 from textloom.plans.incremental import IndexStore, PairCountStore
-from textloom.session import work_path
+from textloom.plans.summaries import CorpusSummaryStore
+from textloom.session import stored, work_path
 from textloom.sources.documents import document_quarantine, documents_from_lines, parse_document_lines
 from textloom.sources.edges import edge_quarantine, edges_from_links
 from textloom.sources.frequency_files import read_relative_frequency_lines, write_relative_frequency
@@ -183,6 +184,13 @@ def lookup_corpus_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return history.statistics_as_of(docs, table(spark, folder, "lookups"))
 
 
+def term_counts_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """``(level, name, n_lines, n_terms, terms_est, docs_est)`` per file, per day and overall, from stored summaries."""
+    store = CorpusSummaryStore(spark, work_path(spark, "corpus-summaries"))
+    store.add(table(spark, folder, "doc_lines"))
+    return store.report()
+
+
 def incremental_index_update(spark: SparkSession, folder: str) -> DataFrame:
     """Index of the lines before the cutoff, then updated with the rest.
 
@@ -379,6 +387,11 @@ def temporal_walks(spark: SparkSession, folder: str) -> DataFrame:
     return temporal.temporal_walks(links.dropDuplicates(["link_id"]), WALK_LENGTH)
 
 
+def suggested_links(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, rank, suggested, n_via)``: the ten vertices that most link targets of a vertex link to."""
+    return suggestions.suggested_links(_link_edges(spark, folder), 10)
+
+
 def in_neighbor_sources(spark: SparkSession, folder: str) -> DataFrame:
     """``(id, n_in, sources)``."""
     return graph.in_neighbor_sources(_link_edges(spark, folder))
@@ -441,6 +454,12 @@ def _sets(spark: SparkSession, folder: str) -> DataFrame:
     return sim.normalize_sets(table(spark, folder, "tag_sets"), "set_id", "items")
 
 
+def clean_tag_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """``(set_id, items)`` with one common form for all spellings of a tag; the forms are kept as a table."""
+    sets = table(spark, folder, "tag_sets")
+    return tags.clean_sets(sets, stored(tags.common_forms(sets), "tag-forms"))
+
+
 def set_similarity_join(spark: SparkSession, folder: str) -> DataFrame:
     """``(id_a, id_b, similarity)`` with Jaccard >= 0.8."""
     return sim.set_similarity_join(_sets(spark, folder), SIMILARITY_THRESHOLD)
