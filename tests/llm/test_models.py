@@ -118,3 +118,30 @@ def test_nearest_neighbours_equal_brute_force(spark, monkeypatch):
     assert hits >= 0.99 * 20 * len(found)
     assert nearest.nearest_neighbours(df.where("false"), F.lit(True)).count() == 0
     assert nearest.nearest_neighbours(df.where("vec_id < 5"), F.lit(True), 20).count() == 20
+
+
+def test_neighbours_of_vectors_of_any_size(spark):
+    r = np.random.default_rng(5)
+    x = r.standard_normal((300, 16)) * np.array([1e-200, 1e25, 1.0, 1e200, 1e-320])[np.arange(300) % 5, None]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(df, F.col("vec_id") % 7 == 0, 10).collect()
+    found = {(g.query_id, g["rank"]): (g.vec_id, g.score) for g in got}
+    right = 0
+    for q in range(0, 300, 7):
+        exact = [float("-inf") if i == q else nearest.inner_products(v[None], x[q])[0] for i, v in enumerate(x)]
+        for rank, i in enumerate(np.lexsort((np.arange(300), -np.array(exact)))[:10], 1):
+            right += found[q, rank] == (i, exact[i])
+    assert right >= 0.99 * len(found) and len(found) == 10 * 43
+
+
+def test_few_vectors_are_multiplied_exactly(monkeypatch):
+    x, sizes = np.random.default_rng(6).standard_normal((4000, 64)), []
+    plain = nearest.inner_products
+    monkeypatch.setattr(nearest, "inner_products", lambda v, q: sizes.append(len(v)) or plain(v, q))
+    ids = np.arange(len(x))
+    got = nearest.nearest_in_block(ids, x, ids[:100], x[:100], 20, nearest.rotation(nearest.LEAST_BITS, 64))
+    scores = x[:100] @ x.T
+    scores[ids[:100], ids[:100]] = -np.inf
+    best = {(q, i) for q in range(100) for i in np.argsort(-scores[q])[:20]}
+    assert len(best & set(zip(got["query_id"], got["vec_id"]))) >= 0.98 * len(best)
+    assert np.mean(sizes) < 0.1 * len(x)

@@ -1,10 +1,11 @@
 """Nearest neighbours by inner product with randomly rotated one-bit codes.
 
-A vector is rotated at random and only the signs of its coordinates are kept,
-packed into bits, with two scalars: its length, and how well the signs match
-the rotated vector.  From these, the inner product with any query is
-estimated without bias, and the error has a known bound.  Only vectors whose
-upper bound reaches the k-th best lower bound are multiplied exactly.
+A vector is rotated at random into a larger space and only the signs of its
+coordinates are kept, packed into bits, with two scalars: its length, and how
+well the signs match the rotated vector.  Turned back, the signs give the vector's
+direction plus a known amount of error across it.  So the inner product with any
+query is estimated without bias and within bounds, and only vectors whose upper
+bound reaches the k-th best lower bound are multiplied exactly.
 
 Queries and vectors meet in blocks of bounded size, spread over the cluster.
 """
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 
 from textloom.session import checkpoint_dir
 
-# Codes of a few hundred bits, also for shorter vectors, keep the error small.
-LEAST_BITS = 256
+# Many bits for each dimension keep the error small; they cost nothing per query.
+LEAST_BITS = 1024
 # The bound holds with this many standard deviations of the estimate's error.
-DEVIATIONS = 3.0
+DEVIATIONS = 2.5
 VECTOR_BLOCK, QUERY_BLOCK, QUERIES_AT_ONCE = 8_000, 4_000, 256
 
 
@@ -31,34 +32,68 @@ def rotation(bits: int, dims: int, seed: int = 7) -> np.ndarray:
     return (q * np.sign(np.diag(r))).T.astype(np.float32)
 
 
-def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Packed signs, length and match (0 to 1) of each vector."""
-    lengths = np.linalg.norm(vectors, axis=1)
-    turned = (vectors / lengths[:, None]).astype(np.float32) @ turn
-    return np.packbits(turned > 0, axis=1), lengths, np.abs(turned).sum(axis=1) / np.sqrt(turn.shape[1])
+def directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unit vectors, with each one's largest component and its length in units of that.
+
+    Dividing by the largest component first keeps vectors of any size from
+    overflowing or vanishing.
+    """
+    largest = np.abs(vectors).max(axis=1)
+    scaled = vectors / largest[:, None]
+    lengths = np.linalg.norm(scaled, axis=1)
+    return scaled / lengths[:, None], largest, lengths
+
+
+def encode(units: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Packed signs and match (0 to 1) of unit vectors."""
+    turned = units.astype(np.float32) @ turn
+    return np.packbits(turned > 0, axis=1), np.abs(turned).sum(axis=1) / np.sqrt(turn.shape[1])
+
+
+def decode(codes: np.ndarray, match: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The coded directions, and the standard deviation of their product with a unit query."""
+    dims, bits = turn.shape
+    signs = np.unpackbits(codes, axis=1, count=bits).astype(np.float32) * 2 - 1
+    found = (signs @ turn.T) / (match * np.sqrt(bits))[:, None]
+    across = np.sqrt(np.maximum((found**2).sum(axis=1) - 1, 0))
+    return found, across / np.sqrt(max(1, dims - 1))
+
+
+def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact products in double precision; those beyond its range are infinite with the right sign."""
+    # row-wise sums: equal vectors get equal products wherever they stand
+    with np.errstate(over="ignore", invalid="ignore"):
+        scores = (vectors * query).sum(axis=1)
+        if len(beyond := np.flatnonzero(~np.isfinite(scores))):
+            units, largest, lengths = directions(vectors[beyond])
+            size = np.abs(query).max()
+            scores[beyond] = (units * (query / size)).sum(axis=1) * lengths * largest * size
+    return scores
 
 
 def nearest_in_block(
     ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, turn: np.ndarray
 ) -> pd.DataFrame:
     """The ``k`` nearest of ``vectors`` to each query, its own id left out."""
-    codes, lengths, match = encode(vectors, turn)
-    bits = turn.shape[1]
-    signs = np.unpackbits(codes, axis=1, count=bits).astype(np.float32) * 2 - 1
-    scale = (lengths / (match * np.sqrt(bits))).astype(np.float32)
-    spread = (DEVIATIONS * lengths * np.sqrt(np.maximum(1 - match**2, 0)) / (match * np.sqrt(bits - 1))).astype(np.float32)
+    units, largest, lengths = directions(vectors)
+    coded, deviation = decode(*encode(units, turn), turn)
+    # Only the order counts here, so lengths are taken relative to the largest vector.
+    lengths = (lengths * (largest / largest.max())).astype(np.float32)
+    coded, spread = coded * lengths[:, None], DEVIATIONS * deviation * lengths
+    asked, sizes, _ = directions(queries)
     out = []
     for start in range(0, len(queries), QUERIES_AT_ONCE):
-        part = queries[start : start + QUERIES_AT_ONCE]
-        estimates = ((part.astype(np.float32) @ turn) @ signs.T) * scale
-        for query_id, query, estimate in zip(query_ids[start:], part, estimates):
-            error = spread * np.float32(np.linalg.norm(query))
-            lower = estimate - error
+        part = slice(start, start + QUERIES_AT_ONCE)
+        estimates = asked[part].astype(np.float32) @ coded.T
+        for query_id, query, size, estimate in zip(query_ids[part], queries[part], sizes[part], estimates):
+            lower = estimate - spread
             lower[ids == query_id] = -np.inf
             bound = np.partition(lower, -k)[-k] if len(lower) > k else -np.inf
-            near = np.flatnonzero((estimate + error >= bound) & (ids != query_id))
-            # row-wise sums: equal vectors get equal products wherever they stand
-            scores = (vectors[near] * query).sum(axis=1)
+            # Where doubles overflow or vanish, products tie that the estimates tell apart.
+            if not -290 < np.log10(size) + np.log10(largest.max()) < 290:
+                bound = -np.inf
+            near = np.flatnonzero((estimate + spread >= bound) & (ids != query_id))
+            scores = inner_products(vectors[near], query)
             best = np.lexsort((ids[near], -scores))[:k]
             out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": scores[best]}))
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
