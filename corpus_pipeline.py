@@ -19,16 +19,16 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without a letter, in which no language can be told.
+    """Set ``lang`` to the main language of every text and drop texts in which none can be told.
 
-    Without any label no language can be learned; then too, every text with a
-    letter stays.
+    Those are texts without a letter.  Without any label no language can be
+    learned; then every text with a letter stays, its ``lang`` as it is.
     """
     profiles = language_id.fit_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
     found = language_id.identify_languages(docs, profiles)
-    return found.where(F.size("languages") > 0).select(COLUMNS)
+    return found.where(F.size("languages") > 0).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,10 +38,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs, shingle=4, radius=4)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["doc_id"]), "left_semi").select(COLUMNS)
+    """Keep one row of each near-duplicate group: the smallest ``doc_id``, one without an id only if no row has one.
+
+    Rows are told apart by a number of their own, so repeated rows and rows
+    without an id are compared like any others.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    path = work_path(spark, "numbered-documents")
+    docs.select(*COLUMNS, key.alias("key")).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = simhash.near_duplicate_groups(numbered.select(F.col("key").alias("doc_id"), "text"), shingle=4, radius=4)
+    firsts = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("row"))
+    return numbered.join(firsts, numbered["key.row"] == firsts["row"], "left_semi").select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
