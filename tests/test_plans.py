@@ -42,6 +42,13 @@ def test_document_scan_reads_three_columns(spark, data_dir):
     assert "ReadSchema: struct<file_name:string,line_no:bigint,value:string>" in plan
 
 
+def test_counting_the_corpus_shuffles_no_texts(spark, data_dir):
+    plan = _plan(warehouse.tfidf(spark, f"{data_dir}/sf0.001"))
+    by_text = set(re.findall(r"Exchange hashpartitioning\(file_name#\d+, line_no#\d+L?, (\w+)", plan))
+    by_key = re.findall(r"Exchange hashpartitioning\(file_name#\d+, line_no#\d+L?, \d+\)", plan)
+    assert len(by_key) == 1 and any(column == "value" for column in by_text)
+
+
 @pytest.mark.parametrize("name", ["term_top_documents", "document_top_terms", "search_top_documents"])
 def test_top_k_cuts_each_partition_before_the_shuffle(spark, data_dir, name):
     plan = _plan(getattr(warehouse, name)(spark, f"{data_dir}/sf0.001"))

@@ -95,15 +95,19 @@ def tfidf_from_counts(tf: DataFrame, df: DataFrame, n: DataFrame) -> DataFrame:
     )
 
 
-def tfidf(docs: DataFrame) -> DataFrame:
-    """``(term, doc_id, tf, df, idf, weight)`` for every term of every document."""
+def tfidf(docs: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """``(term, doc_id, tf, df, idf, weight)`` for every term of every document.
+
+    ``records``, if given, has one row per record of ``docs`` and is counted in
+    its place, which spares the texts a second shuffle where ``docs`` is costly.
+    """
     tf = term_frequency(docs)
-    return tfidf_from_counts(tf, document_frequency_of(tf), corpus_size(docs))
+    return tfidf_from_counts(tf, document_frequency_of(tf), corpus_size(docs if records is None else records))
 
 
-def postings(docs: DataFrame) -> DataFrame:
-    """``(term, doc_id, weight)``: the TF-IDF postings of ``docs``."""
-    return tfidf(docs).select("term", "doc_id", "weight")
+def postings(docs: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """``(term, doc_id, weight)``: the TF-IDF postings of ``docs``, see :func:`tfidf`."""
+    return tfidf(docs, records).select("term", "doc_id", "weight")
 
 
 def inverted_index(postings: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ from textloom.plans import jobs
 from textloom.plans.incremental import IndexStore, PairCountStore
 from textloom.plans.summaries import CorpusSummaryStore
 from textloom.session import stored, work_path
-from textloom.sources.documents import document_quarantine, documents_from_lines, parse_document_lines
+from textloom.sources.documents import document_keys, document_quarantine, documents_from_lines, parse_document_lines
 from textloom.sources.edges import edge_quarantine, edges_from_links
 from textloom.sources.frequency_files import read_relative_frequency_lines, write_relative_frequency
 from textloom.sources.index_files import read_index, read_index_lines, write_index
@@ -67,6 +67,11 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
     return documents_from_lines(table(spark, folder, "doc_lines"))
 
 
+def _docs_and_keys(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    lines = table(spark, folder, "doc_lines")
+    return documents_from_lines(lines), document_keys(lines)
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted ``doc_id text`` lines: ``(file_name, line_no, doc_id, text)``; the others go to a quarantine."""
     return jobs.read_documents_job(table(spark, folder, "doc_lines"), work_path(spark, "document-quarantine"))
@@ -84,7 +89,7 @@ def tokenize_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_size(spark: SparkSession, folder: str) -> DataFrame:
     """``(n_docs)``: accepted lines, term-less ones included."""
-    return ix.corpus_size(_docs(spark, folder))
+    return ix.corpus_size(document_keys(table(spark, folder, "doc_lines")))
 
 
 def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,12 +104,12 @@ def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """``(term, doc_id, tf, df, idf, weight)``."""
-    return ix.tfidf(_docs(spark, folder))
+    return ix.tfidf(*_docs_and_keys(spark, folder))
 
 
 def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     """``(term, doc_id, weight, rank)`` with rank by numeric id within a term."""
-    return ix.inverted_index(ix.postings(_docs(spark, folder)))
+    return ix.inverted_index(ix.postings(*_docs_and_keys(spark, folder)))
 
 
 def write_index_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,23 +119,23 @@ def write_index_files(spark: SparkSession, folder: str) -> DataFrame:
     the files.
     """
     out = work_path(spark, "index")
-    write_index(ix.postings(_docs(spark, folder)), out, INDEX_FILES)
+    write_index(ix.postings(*_docs_and_keys(spark, folder)), out, INDEX_FILES)
     return read_index_lines(spark, out)
 
 
 def posting_lists(spark: SparkSession, folder: str) -> DataFrame:
     """``(term, df, postings)``, postings ascending by id."""
-    return ix.posting_lists(ix.tfidf(_docs(spark, folder)))
+    return ix.posting_lists(ix.tfidf(*_docs_and_keys(spark, folder)))
 
 
 def term_top_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``(term, rank, doc_id, weight)``: ten heaviest documents per term."""
-    return ix.term_top_documents(ix.tfidf(_docs(spark, folder)), 10)
+    return ix.term_top_documents(ix.tfidf(*_docs_and_keys(spark, folder)), 10)
 
 
 def document_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, rank, term, weight)``: ten heaviest terms per document."""
-    return ix.document_top_terms(ix.postings(_docs(spark, folder)), 10)
+    return ix.document_top_terms(ix.postings(*_docs_and_keys(spark, folder)), 10)
 
 
 def vocabulary_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +146,7 @@ def vocabulary_stats(spark: SparkSession, folder: str) -> DataFrame:
 def search_top_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``(lookup_id, rank, doc_id, score)``: ten best documents per request."""
     return search.search_top_documents(
-        ix.postings(_docs(spark, folder)), table(spark, folder, "lookups"), 10
+        ix.postings(*_docs_and_keys(spark, folder)), table(spark, folder, "lookups"), 10
     )
 
 
@@ -168,7 +173,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def related_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, rank, other_id, similarity)``: the ten documents most like each one, by cosine."""
-    return related.related_documents(ix.tfidf(_docs(spark, folder)), RELATED_FLOOR, 10)
+    return related.related_documents(ix.tfidf(*_docs_and_keys(spark, folder)), RELATED_FLOOR, 10)
 
 
 def phrase_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,11 @@ def documents_from_lines(lines: DataFrame) -> DataFrame:
     return parsed.filter("accepted").select("file_name", "line_no", "doc_id", "text")
 
 
+def document_keys(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no)`` of the accepted lines, each once; the texts are not shuffled."""
+    return parse_document_lines(lines).filter("accepted").select("file_name", "line_no").distinct()
+
+
 def document_quarantine(lines: DataFrame) -> DataFrame:
     """Rejected document lines ``(file_name, line_no, value)``, value unchanged."""
     parsed = parse_document_lines(distinct_lines(lines))
