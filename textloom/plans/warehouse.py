@@ -31,6 +31,7 @@ from textloom.operators import cooccurrence as co
 from textloom.operators import graph
 from textloom.operators import index as ix
 from textloom.operators import cores, history, phrases, reachability, related, search, suggestions, tags, temporal
+from textloom.operators import search_blocks as blocks
 from textloom.operators import similarity as sim
 from textloom.operators import sketches
 from textloom.operators.components import linked_groups
@@ -150,6 +151,13 @@ def search_top_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def search_by_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """``(lookup_id, rank, doc_id, score)``: ten best documents per request, from stored posting blocks."""
+    path = work_path(spark, "posting-blocks")
+    blocks.write_blocks(blocks.posting_blocks(ix.postings(*_docs_and_keys(spark, folder))), path)
+    return blocks.search_blocks(spark.read.parquet(path), table(spark, folder, "lookups"), 10)
+
+
 def _doc_term_sets(docs: DataFrame) -> DataFrame:
     terms = ix.tokenize_terms(docs).select("doc_id", "term").distinct()
     return terms.groupBy(F.col("doc_id").alias("id")).agg(
