@@ -10,8 +10,10 @@ out of its other cells frees more, and so on until the table is empty.  If
 that gets stuck, the tables were too small and are built again at twice the
 size.
 
-Long documents are compared section by section of their digests, so the work
-grows in line with their length.  Everything is Spark's own expressions.
+A fingerprint is a series of such tables, one for each section of the digests;
+longer texts have more sections.  Two texts are compared by subtracting their
+fingerprints, and only sections that get stuck are built again.  Everything is
+Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -28,9 +30,9 @@ from textloom.session import checkpoint_dir
 
 # Bits of a digest that choose the cell in each third of a table, and its section.
 CELL_FIELDS, SECTION_FIELDS = (0, 12, 24), (36, 48)
-# Cells per third: of the fingerprint, and of the tables tried in turn for a comparison.
-FINGERPRINT_WIDTH, WIDTHS = 4, (8, 16, 32, 64, 128, 256, 512, 1024, 2048, 4096)
-PER_SECTION = 6
+# Cells per third: of a fingerprint's tables, and of those tried in turn where they get stuck.
+WIDTH, LARGER_WIDTHS = 8, (16, 32, 64, 128, 256, 512, 1024, 2048, 4096)
+PER_SECTION = 12
 ROUNDS = 12
 
 # A line is cut after each word whose hash is the least among REACH words on either side.
@@ -39,7 +41,7 @@ REACH = 8
 WORD_ENDS = r"(?<=\s)|(?<=\S{32})"
 
 CELL = "struct<n:int,digest:bigint,check:bigint>"
-STATE = f"struct<cells:array<{CELL}>,left:array<bigint>,right:array<bigint>>"
+STATE = f"struct<cells:array<{CELL}>,left:array<bigint>,right:array<bigint>,open:boolean>"
 DIFFERENCE = "struct<left:array<bigint>,right:array<bigint>>"
 
 
@@ -115,10 +117,18 @@ def subtract(left: Column, right: Column) -> Column:
     )
 
 
+def _filled(cells: Column) -> Column:
+    return F.exists(cells, lambda c: (c["n"] != 0) | (c["digest"] != 0))
+
+
 def peel(cells: Column, width: Column) -> Column:
     """The digests that only the left or the right table held; NULL if the table was too small."""
     nothing = F.array().cast("array<bigint>")
-    filled = lambda c: (c["n"] != 0) | (c["digest"] != 0)
+
+    def state_of(left: Column, right: Column, progress: Column) -> Callable[[Column], Column]:
+        return lambda cells: F.struct(
+            cells.alias("cells"), left.alias("left"), right.alias("right"), (progress & _filled(cells)).alias("open")
+        ).cast(STATE)
 
     def step(state: Column) -> Column:
         single = F.filter(
@@ -131,19 +141,17 @@ def peel(cells: Column, width: Column) -> Column:
 
         def without(new: Column) -> Column:
             gone = bind(F.concat(new["left"], new["right"]), lambda digests: table(digests, width, new["right"]))
-            return F.struct(
-                subtract(state["cells"], gone).alias("cells"),
-                F.concat(state["left"], new["left"]).alias("left"),
-                F.concat(state["right"], new["right"]).alias("right"),
-            ).cast(STATE)
+            progress = F.size(new["left"]) + F.size(new["right"]) > 0
+            left, right = F.concat(state["left"], new["left"]), F.concat(state["right"], new["right"])
+            return bind(subtract(state["cells"], gone), state_of(left, right, progress))
 
         return bind(sides, without)
 
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(ROUNDS)),
-        F.struct(cells.alias("cells"), nothing.alias("left"), nothing.alias("right")).cast(STATE),
-        lambda state, _: F.when(F.exists(state["cells"], filled), step(state)).otherwise(state),
-        lambda state: F.when(~F.exists(state["cells"], filled), F.struct(state["left"], state["right"]).cast(DIFFERENCE)),
+        bind(cells, state_of(nothing, nothing, F.lit(True))),
+        lambda state, _: F.when(state["open"], step(state)).otherwise(state),
+        lambda state: F.when(~_filled(state["cells"]), F.struct(state["left"], state["right"]).cast(DIFFERENCE)),
     )
 
 
@@ -154,7 +162,7 @@ def difference(left: Column, right: Column) -> Column:
     any table; should that happen, the sets are compared directly.
     """
     found = F.aggregate(
-        F.array(*[F.lit(w).cast("long") for w in WIDTHS]),
+        F.array(*[F.lit(w).cast("long") for w in LARGER_WIDTHS]),
         F.lit(None).cast(DIFFERENCE),
         lambda done, width: F.coalesce(done, peel(subtract(table(left, width), table(right, width)), width)),
     )
@@ -162,49 +170,62 @@ def difference(left: Column, right: Column) -> Column:
     return F.coalesce(found, direct.cast(DIFFERENCE))
 
 
-def _sections(digests: Column, groups: Column) -> Column:
-    """Digests dealt to ``groups`` squared sections, in two steps."""
+def _tables(digests: Column, groups: Column) -> Column:
+    """The tables of ``groups`` squared sections, to which the digests are dealt in two steps."""
     outer, inner = SECTION_FIELDS
     all_groups = F.sequence(F.lit(0).cast("long"), groups - 1)
 
     def split(part: Column) -> Column:
-        return F.transform(all_groups, lambda i: F.filter(part, lambda x: _field(x, inner, groups) == i))
+        section = lambda i: F.filter(part, lambda x: _field(x, inner, groups) == i)
+        return F.transform(F.transform(all_groups, section), lambda own: table(own, F.lit(WIDTH).cast("long")))
 
     coarse = F.transform(all_groups, lambda i: F.filter(digests, lambda x: _field(x, outer, groups) == i))
     return F.flatten(F.transform(coarse, split))
 
 
-def likeness(left: Column, right: Column) -> Column:
+def sketch(digests: Column) -> Column:
+    """``(groups, tables)`` of a text's digests: the tables of ``groups`` squared sections."""
+    wanted = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.size(digests), F.lit(1)) / PER_SECTION) / 2)).cast("long")
+    groups = F.greatest(F.least(wanted, F.lit(4096).cast("long")), F.lit(1).cast("long"))
+    return bind(groups, lambda g: F.struct(g.alias("groups"), _tables(digests, g).alias("tables")))
+
+
+def likeness(left: Column, right: Column, left_sketch: Column, right_sketch: Column) -> Column:
     """Shared paragraphs of two texts as a part of all their paragraphs, 0 to 1.
 
-    ``left`` and ``right`` are digests from :func:`paragraphs`; two texts without
-    paragraphs are alike.
+    The sketches are subtracted, the smaller one built again with the sections
+    of the larger.  ``left`` and ``right`` are the digests that they were made
+    of, for sections that need larger tables.  Two texts without paragraphs are
+    alike.
     """
-    def compare(sets: Column) -> Column:
-        left, right = sets["left"], sets["right"]
-        most = F.greatest(F.size(left), F.size(right), F.lit(1))
-        wanted = F.pow(F.lit(2), F.ceil(F.log2(most / PER_SECTION) / 2)).cast("long")
-        groups = F.greatest(F.least(wanted, F.lit(4096).cast("long")), F.lit(1).cast("long"))
-        sections = bind(groups, lambda g: F.arrays_zip(_sections(left, g).alias("left"), _sections(right, g).alias("right")))
-        found = F.transform(sections, lambda s: difference(s["left"], s["right"]))
-        count = lambda side: lambda n, d: n + F.size(d[side])
+    outer, inner = SECTION_FIELDS
+
+    def differences(groups: Column) -> Column:
+        tables = lambda digests, made: F.when(made["groups"] == groups, made["tables"]).otherwise(_tables(digests, groups))
+        rest = F.zip_with(tables(left, left_sketch), tables(right, right_sketch), subtract)
 
-        def share(differences: Column) -> Column:
-            union = F.size(left) + F.aggregate(differences, F.lit(0), count("right"))
-            shared = F.size(left) - F.aggregate(differences, F.lit(0), count("left"))
-            return F.when(union == 0, 1.0).otherwise(shared / union)
+        def peeled(cells: Column, i: Column) -> Column:
+            section = lambda digests: F.filter(digests, lambda x: _field(x, outer, groups) * groups + _field(x, inner, groups) == i)
+            again = bind(
+                F.struct(section(left).alias("left"), section(right).alias("right")), lambda s: difference(s["left"], s["right"])
+            )
+            return F.coalesce(peel(cells, F.lit(WIDTH).cast("long")), again)
 
-        return bind(found, share)
+        return F.transform(rest, peeled)
+
+    def share(found: Column) -> Column:
+        count = lambda side: lambda n, d: n + F.size(d[side])
+        union = F.size(left) + F.aggregate(found, F.lit(0), count("right"))
+        shared = F.size(left) - F.aggregate(found, F.lit(0), count("left"))
+        return F.when(union == 0, 1.0).otherwise(shared / union)
 
-    return bind(F.struct(left.alias("left"), right.alias("right")), compare)
+    return bind(bind(F.greatest(left_sketch["groups"], right_sketch["groups"]), differences), share)
 
 
-def fingerprint(digests: Column) -> Column:
-    """The smallest table of a text in hexadecimal digits, cell by cell."""
-    digits = lambda value, n: F.lpad(F.right(F.hex(value), F.lit(n)), n, "0")
-    cells = bind(digests, lambda own: table(own, F.lit(FINGERPRINT_WIDTH).cast("long")))
-    written = F.transform(cells, lambda c: F.concat(digits(c["n"], 4), digits(c["digest"], 16), digits(c["check"], 8)))
-    return F.lower(F.array_join(written, ""))
+def fingerprint(made: Column) -> Column:
+    """A sketch as text: sections parted by ``;``, cells by spaces, each ``count:digest:check`` or ``0``."""
+    cell = lambda c: F.when(c["n"] == 0, "0").otherwise(F.concat_ws(":", c["n"], c["digest"], c["check"]))
+    return F.array_join(F.transform(made["tables"], lambda cells: F.array_join(F.transform(cells, cell), " ")), ";")
 
 
 def _next_ids(ids: DataFrame) -> DataFrame:
@@ -241,13 +262,14 @@ def fingerprint_versions(docs: DataFrame, text: str = "text") -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     no_id = F.lit(-(2**63))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), no_id).alias("_id"), text_or_empty(text).alias("text"))
+    texts = texts.withColumn("own", paragraphs(F.col("text")))
     quarter = F.floor(F.length("text") / 4).cast("int")
     ids = texts.groupBy("_id").agg(F.max(quarter).alias("wanted"), F.count(F.lit(1)).alias("copies"))
     links = _next_ids(ids).checkpoint()
     # Both joins part the texts by id, so they are shuffled once.
     asked = links.select("wanted", F.col("_id").alias("asker"), F.col("next").alias("_id"))
     answers = texts.join(asked, "_id").select(
-        F.col("asker").alias("_id"), F.expr("substring(text, 1, wanted)").alias("beginning"), paragraphs(F.col("text")).alias("next")
+        F.col("asker").alias("_id"), F.expr("substring(text, 1, wanted)").alias("beginning"), F.col("own").alias("next")
     )
     if not links.where("copies > 1").isEmpty():
         answers = answers.groupBy("_id").agg(F.min(F.struct("beginning", "next")).alias("least")).select("_id", "least.*")
@@ -261,16 +283,20 @@ def fingerprint_versions(docs: DataFrame, text: str = "text") -> DataFrame:
         F.nullif("_id", no_id).alias("doc_id"),
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        paragraphs(F.col("text")).alias("own"),
+        "own",
         paragraphs(F.col("edited")).alias("changed"),
         "next",
     )
+    texts = ["own", "changed", "next"]
+    versions = versions.select("*", *[sketch(F.col(t)).alias(f"{t}_sketch") for t in texts])
+    own, changed, following = [(F.col(t), F.col(f"{t}_sketch")) for t in texts]
+    alike = lambda a, b: likeness(a[0], b[0], a[1], b[1])
     return versions.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"),
+        fingerprint(own[1]).alias("fingerprint"),
+        fingerprint(changed[1]).alias("edited_fingerprint"),
+        alike(own, changed).alias("near_edited"),
+        alike(own, following).alias("near_next"),
     )
