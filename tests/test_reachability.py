@@ -152,3 +152,13 @@ def test_temporal_walks_on_the_edges_of_buckets(spark):
         for a in links for b in links if follows(a, b) for c in links[:40] if follows(b, c)
     ]
     assert want and Counter((tuple(r.link_ids), tuple(r.path)) for r in got) == Counter(want)
+
+
+def test_phrases_longer_than_one_piece(spark):
+    line = ["file_name", "line_no"]
+    words = "a b c d e f g h i a b c d e f g h a b c d e f x g h".split()
+    docs = spark.createDataFrame([("f", 1, 5, " ".join(words)), ("f", 2, 6, "o " * 20)], "file_name string, line_no bigint, doc_id bigint, text string")
+    asked = ["a b c d e f g h", "A b c d e f", "a b c d e f g i", "o " * 15, "g h"]
+    requests = spark.createDataFrame([(t,) for t in asked], "query_text string")
+    got = {(r.phrase, r.doc_id): r.n for r in phrases.phrase_search(tokenize_terms(docs, line), requests, line).collect()}
+    assert got == {("a b c d e f g h", 5): 2, ("a b c d e f", 5): 3, (" ".join("o" * 15), 6): 6, ("g h", 5): 3}

@@ -1,14 +1,12 @@
 """Phrase search over postings with positions.
 
-A phrase occurs where its terms stand side by side, in order, in one line.  If
-the term at offset ``i`` of a phrase stands at position ``p``, the phrase can
-only start at ``p - i``.  So every matching position votes for a start, and the
-phrase is found where all its offsets vote for the same one.
-
-The text isn't scanned for each phrase: distinct phrases are joined to the
-positions by term.  Only the rarest term of a phrase proposes starts, and the
-other terms confirm them, so a phrase with a very common word moves no more rows
-than its rarest word has.
+A phrase occurs where its terms stand side by side, in order, in one line.  So
+each position is looked at together with those that follow it, and the runs of
+terms that start there are looked up among the phrases.  That takes the same
+work however many phrases begin with the same words or hold a common one.
+
+Runs have at most ``PIECE`` terms.  A longer phrase is cut into pieces, and is
+found where all of them stand at their places.
 """
 
 from __future__ import annotations
@@ -17,6 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textloom.functions import split_terms
+from textloom.session import stored
+
+# The most terms that are looked up at once.
+PIECE = 6
 
 
 def phrases_of(requests: DataFrame, text_col: str = "query_text") -> DataFrame:
@@ -25,33 +27,28 @@ def phrases_of(requests: DataFrame, text_col: str = "query_text") -> DataFrame:
     return terms.select(F.array_join("terms", " ").alias("phrase"), "terms")
 
 
+def _pieces(asked: DataFrame) -> DataFrame:
+    """``(phrase, pieces, offset, run)``: each phrase's terms from ``offset`` on, at most ``PIECE`` of them."""
+    offsets = F.sequence(F.lit(0), F.size("terms") - 1, F.lit(PIECE))
+    cut = asked.select("phrase", "terms", F.size(offsets).alias("pieces"), F.explode(offsets).alias("offset"))
+    return cut.select("phrase", "pieces", "offset", F.array_join(F.slice("terms", F.col("offset") + 1, PIECE), " ").alias("run"))
+
+
 def phrase_search(positions: DataFrame, requests: DataFrame, line: list[str], text_col: str = "query_text") -> DataFrame:
     """``(phrase, doc_id, n)``: the documents with each phrase, and at how many places it starts.
 
     ``positions`` has ``doc_id, term, pos`` and the columns ``line`` that name a
-    line, within which ``pos`` counts.  Overlapping occurrences all count.
+    line, within which ``pos`` counts all terms.  Overlapping occurrences all count.
     Requests without terms ask for nothing, and equal sequences are one phrase.
     """
-    asked = phrases_of(requests, text_col)
-    wanted = asked.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-    found = positions.join(wanted.select("term").distinct(), "term", "left_semi").select(*line, "doc_id", "pos", "term")
-    common = found.groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"))
-    # a term that occurs nowhere leaves its phrase without a row for it, and so without results
-    by_rarity = Window.partitionBy("phrase").orderBy("occurrences", "offset")
-    ranked = wanted.join(common, "term").withColumn("place", F.row_number().over(by_rarity))
-    offsets = Window.partitionBy("phrase")
-    ranked = ranked.withColumn("known", F.count(F.lit(1)).over(offsets)).where("known = length")
+    # stored, the phrases have a known size and are sent to the positions if they are few
+    pieces = stored(_pieces(phrases_of(requests, text_col)), "phrases")
+    following = Window.partitionBy(*line, "doc_id").orderBy("pos").rowsBetween(0, PIECE - 1)
+    ahead = positions.select(*line, "doc_id", "pos", F.collect_list("term").over(following).alias("ahead"))
+    runs = F.transform(F.sequence(F.lit(1), F.size("ahead")), lambda n: F.array_join(F.slice("ahead", F.lit(1), n), " "))
+    met = ahead.select(*line, "doc_id", "pos", F.explode(runs).alias("run")).join(pieces, "run")
+    whole = met.where("pieces = 1").select("phrase", "doc_id")
     start = (F.col("pos") - F.col("offset")).alias("start")
-    rarest = found.join(ranked.where("place = 1").select("phrase", "length", "term", "offset"), "term")
-    starts = rarest.select("phrase", "length", *line, "doc_id", start).where("start >= 0")
-    # look up every other term where it would have to stand
-    others = ranked.where("place > 1").select("phrase", "term", "offset")
-    due = starts.join(others, "phrase").select(
-        "phrase", *line, "doc_id", "start", "term", (F.col("start") + F.col("offset")).alias("pos")
-    )
-    met = due.join(found, [*line, "doc_id", "pos", "term"], "left_semi")
-    confirmed = met.groupBy("phrase", *line, "doc_id", "start").agg(F.count(F.lit(1)).alias("n_met"))
-    long = confirmed.join(asked.select("phrase", F.size("terms").alias("length")), "phrase").where("n_met = length - 1")
-    alone = starts.where("length = 1")
-    places = alone.select("phrase", "doc_id").unionAll(long.select("phrase", "doc_id"))
+    cut = met.where("pieces > 1").groupBy("phrase", "pieces", *line, "doc_id", start).agg(F.count(F.lit(1)).alias("n_met"))
+    places = whole.unionAll(cut.where("n_met = pieces").select("phrase", "doc_id"))
     return places.groupBy("phrase", "doc_id").agg(F.count(F.lit(1)).alias("n"))
