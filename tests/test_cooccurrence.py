@@ -104,3 +104,14 @@ def test_copies_of_one_line_are_spread_over_tasks(spark):
     words = spark.range(400).select(F.array(F.lit("a"), F.lit("b"), F.lit("c")).alias("words"))
     pairs = co.word_pairs(words)
     assert pairs.select(F.spark_partition_id()).distinct().count() > 1 and pairs.count() == 1200
+
+
+def test_pairs_of_long_lines_and_frequent_words_are_counted_once(spark):
+    # lines around the length from which they are sent whole, with repeated and with rare words
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rnd = random.Random(4)
+    words = ["the", *(f"w{i}" for i in range(400))]
+    lines = [rnd.choices(words, [200, *[1] * 400], k=n) for n in (0, 1, 2, 2 * parts, 2 * parts + 1, 150, 700)]
+    got = co.count_pairs(_words(spark, [" ".join(line) for line in lines])).collect()
+    assert len(got) == len({(r.word, r.neighbor) for r in got})
+    assert {(r.word, r.neighbor): r.n for r in got} == _brute(lines)

@@ -99,9 +99,7 @@ def merge_pair_counts(
     counts: DataFrame | None, totals: DataFrame | None, new_words: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Stored ``(counts, totals)`` plus the pairs of new line word arrays."""
-    new_counts = (
-        co.word_pairs(new_words).groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n"))
-    )
+    new_counts = co.count_pairs(new_words)
     new_totals = co.word_totals(new_words)
     if counts is not None:
         new_counts = (
