@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from textloom.operators import cooccurrence as co
 from textloom.operators import index as ix
+from textloom.session import stored
 from textloom.sources.batch_tables import read_snapshot, write_batch
 
 TF_SCHEMA = "term string, doc_id bigint, tf bigint"
@@ -99,6 +100,7 @@ def merge_pair_counts(
     counts: DataFrame | None, totals: DataFrame | None, new_words: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Stored ``(counts, totals)`` plus the pairs of new line word arrays."""
+    new_words = stored(new_words.select("words"), "line-words")
     new_counts = co.count_pairs(new_words)
     new_totals = co.word_totals(new_words)
     if counts is not None:
