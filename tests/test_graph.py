@@ -86,6 +86,17 @@ def test_counts_match_brute_force(spark, seed):
         }
 
 
+def test_out_edges_of_a_busy_vertex_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(graph, "OUT_EDGES_PER_BLOCK", 3)
+    edges = [(v, 0) for v in range(1, 5)] + [(0, v) for v in range(1, 12)] + [(0, 1), (5, 5)]
+    e = edge_table(spark, edges)
+    walks = _adj_power_counts(edges, 3)
+    reach = {}
+    for w in [*_adj_power_counts(edges, 1), *_adj_power_counts(edges, 2), *walks]:
+        reach.setdefault(w[0][0], set()).add(w[-1][1])
+    assert {r.id: r.n_reach for r in graph.k_hop_reach_counts(e, 3).collect()} == {s: len(t) for s, t in reach.items()}
+
+
 @pytest.mark.parametrize("seed", [4, 5, 6, 7])
 def test_pruned_cycle_sets_equal_definition(spark, seed):
     edges = _random_graph(seed, n=9, m=40)
