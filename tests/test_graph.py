@@ -91,6 +91,8 @@ def test_out_edges_of_a_busy_vertex_are_cut_into_blocks(spark, monkeypatch):
     edges = [(v, 0) for v in range(1, 5)] + [(0, v) for v in range(1, 12)] + [(0, 1), (5, 5)]
     e = edge_table(spark, edges)
     walks = _adj_power_counts(edges, 3)
+    listed = Counter((r.src, r.dst, tuple(r.path)) for r in graph.k_hop_walks(e, 3).collect())
+    assert listed == Counter((w[0][0], w[-1][1], tuple(a for a, _ in w)) for w in walks)
     reach = {}
     for w in [*_adj_power_counts(edges, 1), *_adj_power_counts(edges, 2), *walks]:
         reach.setdefault(w[0][0], set()).add(w[-1][1])

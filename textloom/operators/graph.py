@@ -164,11 +164,13 @@ def k_hop_walks(edges: DataFrame, k: int) -> DataFrame:
     """Every k-walk as ``(src, dst, path)``; a bag, parallel edges multiply rows."""
     _check_k(k)
     e = edges.select("src", "dst")
+    if k > 1:
+        e = stored(e, "edges")
     walks = e.select("src", "dst", F.array("src").alias("path"))
+    steps = e.toDF("via", "to")
     for _ in range(k - 1):
-        step = e.select(F.col("src").alias("via"), F.col("dst").alias("next"))
-        walks = walks.join(step, walks["dst"] == step["via"]).select(
-            "src", F.col("next").alias("dst"), F.array_append("path", F.col("via")).alias("path")
+        walks = _one_hop_on(walks, "dst", steps).select(
+            "src", F.col("to").alias("dst"), F.array_append("path", F.col("dst")).alias("path")
         )
     return walks
 
