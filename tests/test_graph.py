@@ -93,6 +93,8 @@ def test_out_edges_of_a_busy_vertex_are_cut_into_blocks(spark, monkeypatch):
     walks = _adj_power_counts(edges, 3)
     listed = Counter((r.src, r.dst, tuple(r.path)) for r in graph.k_hop_walks(e, 3).collect())
     assert listed == Counter((w[0][0], w[-1][1], tuple(a for a, _ in w)) for w in walks)
+    closed = Counter(w[0][0] for w in walks if w[-1][1] == w[0][0])
+    assert {r.id: r.n_closed for r in graph.closed_walk_counts(e, 3).collect()} == dict(closed)
     reach = {}
     for w in [*_adj_power_counts(edges, 1), *_adj_power_counts(edges, 2), *walks]:
         reach.setdefault(w[0][0], set()).add(w[-1][1])

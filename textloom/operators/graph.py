@@ -195,10 +195,10 @@ def closed_walks(edges: DataFrame, k: int) -> DataFrame:
 def _walk_count_tables(adj: DataFrame, hops: int) -> DataFrame:
     """``(s, v, c)``: number of ``hops``-walks from ``s`` to ``v`` (``hops >= 1``)."""
     m = adj.select(F.col("src").alias("s"), F.col("dst").alias("v"), F.col("mult").alias("c"))
+    steps = adj.select(F.col("src").alias("via"), F.col("dst").alias("to"), "mult")
     for _ in range(hops - 1):
-        a = adj.select(F.col("src").alias("via"), F.col("dst").alias("to"), "mult")
         m = (
-            m.join(a, m["v"] == a["via"])
+            _one_hop_on(m, "v", steps)
             .groupBy("s", F.col("to").alias("v"))
             .agg(F.sum(F.col("c") * F.col("mult")).alias("c"))
         )
@@ -238,6 +238,7 @@ def closed_walk_counts(edges: DataFrame, k: int) -> DataFrame:
         return adj.filter(F.col("src") == F.col("dst")).select(
             F.col("src").alias("id"), F.col("mult").cast("long").alias("n_closed")
         )
+    adj = stored(adj, "adjacency")
     a = (k + 1) // 2
     out = _walk_count_tables(adj, a)
     back = _walk_count_tables(adj, k - a).select(
