@@ -115,3 +115,16 @@ def test_pairs_of_long_lines_and_frequent_words_are_counted_once(spark):
     got = co.count_pairs(_words(spark, [" ".join(line) for line in lines])).collect()
     assert len(got) == len({(r.word, r.neighbor) for r in got})
     assert {(r.word, r.neighbor): r.n for r in got} == _brute(lines)
+
+
+def test_pairs_are_ranked_in_their_part(spark):
+    rnd = random.Random(5)
+    cells = [" ".join(rnd.choice("abcdefgh") for _ in range(rnd.randrange(12))) for _ in range(40)]
+    there = co.sort_relative_frequency(co.relative_frequency(_words(spark, cells), keep=["part"]))
+    anew = co.sort_relative_frequency(co.relative_frequency(_words(spark, cells)))
+    assert there.columns == anew.columns
+    assert sorted(there.collect()) == sorted(anew.collect())
+    # the part is the last key by which pairs are shuffled
+    plan = there._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(part" in plan
+    assert plan.index("Window") < plan.index("hashpartitioning") == plan.index("hashpartitioning(part")
