@@ -152,3 +152,12 @@ def test_search_with_very_large_weights(spark):
     postings = spark.createDataFrame([("a", 1, 1e12), ("a", 2, 2e12)], "term string, doc_id long, weight double")
     asked = spark.createDataFrame([(7, "A")], "lookup_id long, query_text string")
     assert [r.doc_id for r in search.search_top_documents(postings, asked).orderBy("rank").collect()] == [2, 1]
+
+
+def test_search_meets_only_documents_that_can_be_among_its_best(spark):
+    # "a" is in 3000 documents and "b" in half of them, but ten hold both many times
+    rows = [("a", d, 9.0 if d % 300 == 0 else 1.0) for d in range(3000)] + [("b", d, 8.0 if d % 300 == 0 else 2.0) for d in range(0, 3000, 2)]
+    entries = search._entries(spark.createDataFrame(rows, "term string, doc_id long, weight double"))
+    terms = spark.createDataFrame([(1, ["a", "b"], "a"), (1, ["a", "b"], "b")], "search long, terms array<string>, term string")
+    needed = search.needed_levels(entries, search._levels(entries), terms, 10).collect()
+    assert needed and all(r.weight > 2 and r.least == 17 for r in needed)
