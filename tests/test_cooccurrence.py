@@ -128,3 +128,27 @@ def test_pairs_are_ranked_in_their_part(spark):
     plan = there._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(part" in plan
     assert plan.index("Window") < plan.index("hashpartitioning") == plan.index("hashpartitioning(part")
+
+
+def test_pairs_are_counted_in_the_order_of_their_words(spark, tmp_path):
+    rnd = random.Random(6)
+    vocab = ["the", "épée", "zz", *(f"w{i}" for i in range(60))]
+    cells = [" ".join(rnd.choices(vocab, [30, *[1] * 62], k=n)) for n in (0, 1, 2, 90, *[12] * 60)]
+    freqs = co.ordered_relative_frequency(_words(spark, cells))
+    rows = freqs.withColumn("p", F.spark_partition_id()).collect()
+    assert len({r.p for r in rows}) > 2 and [r.p for r in rows] == sorted(r.p for r in rows)
+    expect = co.relative_frequency(_words(spark, cells)).collect()
+    expect = sorted(((r.word, r.neighbor, r.freq) for r in expect), key=lambda t: (t[0], -t[2], t[1]))
+    assert [(r.word, r.neighbor, r.freq) for r in rows] == expect
+    # pairs are not shuffled after they were counted
+    plan = freqs._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and plan.index("Window") < plan.index("Exchange")
+    assert "neighbor" not in plan[plan.index("Exchange"):].splitlines()[0]
+    out = str(tmp_path / "freq")
+    write_relative_frequency(freqs, out, ordered=True)
+    lines = sorted(read_relative_frequency_lines(spark, out).collect(), key=lambda r: (r.file_name, r.line_no))
+    assert [(r.word, r.neighbor, r.freq) for r in lines] == expect
+
+
+def test_no_pairs_in_order(spark):
+    assert co.ordered_relative_frequency(_words(spark, ["", "a"])).count() == 0

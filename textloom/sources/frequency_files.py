@@ -2,7 +2,8 @@
 
 Reading the part files in name order and their lines in order gives word
 ascending, then frequency descending, then neighbor ascending.  The order
-comes from a range-partitioned global sort, not from a single writer task.
+comes from a range-partitioned global sort, not from a single writer task, or
+from partitions that are in this order already.
 """
 
 from __future__ import annotations
@@ -13,10 +14,15 @@ from pyspark.sql import functions as F
 from textloom.sources.lines import read_numbered_lines
 
 
-def write_relative_frequency(freqs: DataFrame, path: str) -> None:
-    """Write ``(word, neighbor, freq)`` rows as sorted text lines; fails if ``path`` exists."""
-    ordered = freqs.orderBy(F.col("word"), F.col("freq").desc(), F.col("neighbor"))
-    ordered.select(
+def write_relative_frequency(freqs: DataFrame, path: str, ordered: bool = False) -> None:
+    """Write ``(word, neighbor, freq)`` rows as sorted text lines; fails if ``path`` exists.
+
+    ``ordered`` rows are in total order already, as those of
+    :func:`textloom.operators.cooccurrence.ordered_relative_frequency`.
+    """
+    if not ordered:
+        freqs = freqs.orderBy(F.col("word"), F.col("freq").desc(), F.col("neighbor"))
+    freqs.select(
         F.concat_ws(" ", "word", "neighbor", F.col("freq").cast("string")).alias("value")
     ).write.mode("errorifexists").text(path)
 
