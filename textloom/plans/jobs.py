@@ -51,7 +51,7 @@ def relative_frequency_job(lines: DataFrame, output_path: str) -> None:
     run by word, then frequency descending, then neighbor.
     """
     words = co.line_words(distinct_lines(lines), text_col="value")
-    write_relative_frequency(co.relative_frequency(words), output_path)
+    write_relative_frequency(co.ordered_relative_frequency(words), output_path, ordered=True)
 
 
 def _set_aside(rejected: DataFrame, path: str) -> None:

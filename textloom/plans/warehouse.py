@@ -314,10 +314,12 @@ def relative_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "relative-frequency-job")
     jobs.relative_frequency_job(table(spark, folder, "text_lines"), out)
     lines = read_relative_frequency_lines(spark, out)
-    w = Window.partitionBy("word").orderBy("file_name", "line_no")
-    return lines.select(
-        "word", "neighbor", "freq", F.row_number().over(w).cast("int").alias("rank")
-    )
+    # a word's lines follow each other, so their places need only its first line in each file
+    runs = lines.groupBy("word", "file_name").agg(F.min("line_no").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("word").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    runs = stored(runs.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "word-runs")
+    rank = (F.col("before") + F.col("line_no") - F.col("first") + 1).cast("int").alias("rank")
+    return lines.join(runs, ["word", "file_name"]).select("word", "neighbor", "freq", rank)
 
 
 def incremental_relative_frequency(spark: SparkSession, folder: str) -> DataFrame:
