@@ -152,3 +152,12 @@ def test_pairs_are_counted_in_the_order_of_their_words(spark, tmp_path):
 
 def test_no_pairs_in_order(spark):
     assert co.ordered_relative_frequency(_words(spark, ["", "a"])).count() == 0
+
+
+def test_new_pairs_are_added_to_known_counts_in_one_shuffle(spark):
+    known = spark.createDataFrame([("a", "b", 5), ("x", "y", 2)], "word string, neighbor string, n bigint")
+    counts = co.count_pairs(_words(spark, ["a b c", "a b"]), known)
+    got = {(r.word, r.neighbor): r.n for r in counts.collect()}
+    assert got == {("a", "b"): 7, ("a", "c"): 1, ("b", "c"): 1, ("x", "y"): 2}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("hashpartitioning") == plan.index("hashpartitioning(part")

@@ -29,7 +29,6 @@ from textloom.sources.batch_tables import read_snapshot, write_batch
 TF_SCHEMA = "term string, doc_id bigint, tf bigint"
 N_SCHEMA = "n_docs bigint"
 INDEX_SCHEMA = "term string, doc_id bigint, tf bigint, df bigint, weight double"
-COUNTS_SCHEMA = "word string, neighbor string, n bigint"
 TOTALS_SCHEMA = "word string, total bigint"
 FREQ_SCHEMA = "word string, neighbor string, n bigint, total bigint, freq double"
 
@@ -101,14 +100,9 @@ def merge_pair_counts(
 ) -> tuple[DataFrame, DataFrame]:
     """Stored ``(counts, totals)`` plus the pairs of new line word arrays."""
     new_words = stored(new_words.select("words"), "line-words")
-    new_counts = co.count_pairs(new_words)
+    # stored counts join the new pairs on their way, so none is shuffled twice
+    new_counts = co.count_pairs(new_words, counts)
     new_totals = co.word_totals(new_words)
-    if counts is not None:
-        new_counts = (
-            counts.unionByName(new_counts)
-            .groupBy("word", "neighbor")
-            .agg(F.sum("n").cast("long").alias("n"))
-        )
     if totals is not None:
         new_totals = (
             totals.unionByName(new_totals)
@@ -136,14 +130,14 @@ class PairCountStore:
         return f"{self.root}/{name}"
 
     def update(self, words: DataFrame, version: int) -> None:
-        counts = read_snapshot(self.spark, self._path("counts"), COUNTS_SCHEMA, before=version)
+        # the frequencies hold the counts, so these need no table of their own
+        freqs = read_snapshot(self.spark, self._path("freq"), FREQ_SCHEMA, before=version)
+        counts = None if freqs is None else freqs.select("word", "neighbor", "n")
         totals = read_snapshot(self.spark, self._path("totals"), TOTALS_SCHEMA, before=version)
         new_counts, new_totals = merge_pair_counts(counts, totals, words)
-        c_path = write_batch(new_counts, self._path("counts"), version)
         t_path = write_batch(new_totals, self._path("totals"), version)
-        stored_c = self.spark.read.schema(COUNTS_SCHEMA).parquet(c_path)
         stored_t = self.spark.read.schema(TOTALS_SCHEMA).parquet(t_path)
-        write_batch(frequencies_from_counts(stored_c, stored_t), self._path("freq"), version)
+        write_batch(frequencies_from_counts(new_counts, stored_t), self._path("freq"), version)
 
     def frequencies(self) -> DataFrame:
         """The newest stored ``(word, neighbor, n, total, freq)``."""
